@@ -23,11 +23,11 @@ CALIBRATION_EDGES = [k / 10 for k in range(1, 10)]
 def score_steps(scored: DataFrame, by: str = MODEL) -> DataFrame:
     """One row per model and distinct score, in descending score order:
     pos/neg rows at the score, tp/fp rows with a score at or above it,
-    `position` (0-based step index) and the model's totals P and N."""
+    `position` (0-based step index) and the model's totals n_pos and n_neg."""
     per_score = scored.groupBy(by, "p").agg(
         F.count(F.when(F.col("y") == 1, 1)).alias("pos"),
         F.count(F.when(F.col("y") == 0, 1)).alias("neg"))
-    totals = per_score.groupBy(by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+    totals = per_score.groupBy(by).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
                                        F.count(F.lit(1)).alias("steps"))
     steps = running_totals(per_score, [by], ["p"], ["pos", "neg"], descending=True)
     return (steps.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
@@ -40,9 +40,9 @@ def roc_auc(scored: DataFrame, by: str = MODEL) -> DataFrame:
     steps = score_steps(scored, by)
     # negatives at t times (positives strictly above t + half the positives at t), doubled
     pairs2 = F.col("neg").cast("decimal(38,0)") * (F.lit(2) * (F.col("tp") - F.col("pos")) + F.col("pos")).cast("decimal(38,0)")
-    agg = steps.groupBy(by).agg(F.sum(pairs2).alias("_u2"), F.first("P").alias("P"), F.first("N").alias("N"))
-    denom = F.lit(2).cast("decimal(38,0)") * F.col("P").cast("decimal(38,0)") * F.col("N").cast("decimal(38,0)")
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), (F.col("_u2") / denom).cast("double"))
+    agg = steps.groupBy(by).agg(F.sum(pairs2).alias("_u2"), F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg"))
+    denom = F.lit(2).cast("decimal(38,0)") * F.col("n_pos").cast("decimal(38,0)") * F.col("n_neg").cast("decimal(38,0)")
+    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_u2").cast("double") / denom.cast("double"))
     return agg.select(by, auc.alias("auc"))
 
 
@@ -50,9 +50,9 @@ def average_precision(scored: DataFrame, by: str = MODEL) -> DataFrame:
     """Stepwise average precision: sum over distinct scores of recall gain times
     precision at that score; null without positives."""
     steps = score_steps(scored, by)
-    term = (F.col("pos") / F.col("P")) * (F.col("tp") / (F.col("tp") + F.col("fp")))
-    agg = steps.groupBy(by).agg(F.sum(F.when(F.col("P") > 0, term)).alias("ap"), F.first("P").alias("P"))
-    return agg.select(by, F.when(F.col("P") > 0, F.col("ap")).alias("ap"))
+    term = (F.col("pos") / F.col("n_pos")) * (F.col("tp") / (F.col("tp") + F.col("fp")))
+    agg = steps.groupBy(by).agg(F.sum(F.when(F.col("n_pos") > 0, term)).alias("ap"), F.first("n_pos").alias("n_pos"))
+    return agg.select(by, F.when(F.col("n_pos") > 0, F.col("ap")).alias("ap"))
 
 
 def brier_score(scored: DataFrame, by: str = MODEL) -> DataFrame:
@@ -67,13 +67,13 @@ def compare_models(scored: DataFrame, by: str = MODEL) -> DataFrame:
                                     F.avg(F.pow(F.col("p") - F.col("y"), 2)).alias("brier"))
     steps = score_steps(scored, by)
     pairs2 = F.col("neg").cast("decimal(38,0)") * (F.lit(2) * (F.col("tp") - F.col("pos")) + F.col("pos")).cast("decimal(38,0)")
-    term = (F.col("pos") / F.col("P")) * (F.col("tp") / (F.col("tp") + F.col("fp")))
-    metrics = steps.groupBy(by).agg(F.sum(pairs2).alias("_u2"), F.sum(F.when(F.col("P") > 0, term)).alias("_ap"),
-                                    F.first("P").alias("P"), F.first("N").alias("N"))
-    denom = F.lit(2).cast("decimal(38,0)") * F.col("P").cast("decimal(38,0)") * F.col("N").cast("decimal(38,0)")
+    term = (F.col("pos") / F.col("n_pos")) * (F.col("tp") / (F.col("tp") + F.col("fp")))
+    metrics = steps.groupBy(by).agg(F.sum(pairs2).alias("_u2"), F.sum(F.when(F.col("n_pos") > 0, term)).alias("_ap"),
+                                    F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg"))
+    denom = F.lit(2).cast("decimal(38,0)") * F.col("n_pos").cast("decimal(38,0)") * F.col("n_neg").cast("decimal(38,0)")
     metrics = metrics.select(
-        by, F.when((F.col("P") > 0) & (F.col("N") > 0), (F.col("_u2") / denom).cast("double")).alias("auc"),
-        F.when(F.col("P") > 0, F.col("_ap")).alias("ap"))
+        by, F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_u2").cast("double") / denom.cast("double")).alias("auc"),
+        F.when(F.col("n_pos") > 0, F.col("_ap")).alias("ap"))
     return counts.join(metrics, on=by, how="inner").select(
         by, F.col("customers").cast("bigint"), F.col("positives").cast("bigint"), "auc", "ap", "brier")
 
@@ -81,8 +81,8 @@ def compare_models(scored: DataFrame, by: str = MODEL) -> DataFrame:
 def roc_curve(scored: DataFrame, by: str = MODEL) -> DataFrame:
     """ROC points per model from the origin, dropping inner points that lie on a
     straight line with both neighbours (zero second difference in fps and tps)."""
-    steps = score_steps(scored, by).where((F.col("P") > 0) & (F.col("N") > 0)).select(
-        by, "p", "position", "tp", "fp", "P", "N", "steps")
+    steps = score_steps(scored, by).where((F.col("n_pos") > 0) & (F.col("n_neg") > 0)).select(
+        by, "p", "position", "tp", "fp", "n_pos", "n_neg", "steps")
     prev = steps.select(by, (F.col("position") + 1).alias("position"),
                         F.col("tp").alias("_tp_prev"), F.col("fp").alias("_fp_prev"))
     nxt = steps.select(by, (F.col("position") - 1).alias("position"),
@@ -91,11 +91,11 @@ def roc_curve(scored: DataFrame, by: str = MODEL) -> DataFrame:
     d2_tp = F.col("_tp_prev") - 2 * F.col("tp") + F.col("_tp_next")
     d2_fp = F.col("_fp_prev") - 2 * F.col("fp") + F.col("_fp_next")
     keep = (F.col("position") == 0) | (F.col("position") == F.col("steps") - 1) | (d2_tp != 0) | (d2_fp != 0)
-    kept = both.where(keep).select(by, "p", "tp", "fp", "P", "N", F.lit(1).alias("_one"))
+    kept = both.where(keep).select(by, "p", "tp", "fp", "n_pos", "n_neg", F.lit(1).alias("_one"))
     numbered = running_totals(kept, [by], ["p"], ["_one"], descending=True)
     points = numbered.select(
         by, F.col("cum__one").cast("int").alias("point"),
-        (F.col("fp") / F.col("N")).alias("fpr"), (F.col("tp") / F.col("P")).alias("tpr"),
+        (F.col("fp") / F.col("n_neg")).alias("fpr"), (F.col("tp") / F.col("n_pos")).alias("tpr"),
         F.col("p").alias("threshold"))
     origin = steps.select(by).distinct().select(
         by, F.lit(0).alias("point"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"),

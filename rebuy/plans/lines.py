@@ -9,6 +9,7 @@ from rebuy.operators import clean as C
 from rebuy.operators import evaluate as E
 from rebuy.operators import features as FT
 from rebuy.operators import labels as L
+from rebuy.operators import reports as R
 from rebuy.sources.tables import LINE_NAMES, read_lines
 
 
@@ -128,3 +129,35 @@ def recency_decile_repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.col("repurchase").alias("y"))
     gains = E.decile_gains(E.score_deciles(scored))
     return gains.select("decile", "customers", "repurchase_pct")
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean revenue in thousands per calendar month, empty months as 0."""
+    return R.monthly_revenue(C.clean_lines(read_lines(spark, data_dir)))
+
+
+def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten countries with the most clean revenue."""
+    return R.top_countries(C.clean_lines(read_lines(spark, data_dir)))
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled customers per class with shares."""
+    return R.class_balance(L.repurchase_labels(C.clean_lines(read_lines(spark, data_dir))))
+
+
+def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """40-bin histograms of recency, frequency and log monetary over labelled customers."""
+    features = FT.customer_features(C.clean_lines(read_lines(spark, data_dir)), enrich=False)
+    return R.rfm_histograms(features)
+
+
+def customer_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, invoices and mean ticket per customer and year."""
+    return R.customer_year_summary(C.clean_lines(read_lines(spark, data_dir)))
+
+
+def fixed_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC, AP and Brier of two fixed-formula scores over all labelled customers."""
+    features = FT.customer_features(C.clean_lines(read_lines(spark, data_dir)), enrich=False)
+    return E.fixed_score_evaluation(features)
