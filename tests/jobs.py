@@ -1,8 +1,8 @@
 """Lookup of jobs by name across the job modules (test helper)."""
 
-from rebuy.plans import ingest, lines, profiles, scores
+from rebuy.plans import ingest, lines, profiles, scores, streams
 
-MODULES = (ingest, lines, profiles, scores)
+MODULES = (ingest, lines, profiles, scores, streams)
 
 
 def job(name):
