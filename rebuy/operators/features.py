@@ -11,14 +11,12 @@ per distinct timestamp before they meet the customer's time bounds.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebuy.functions.expressions import micros_between, ntz, whole_days
-from rebuy.operators.clean import DEFAULT_WINDOW, Horizon, history
-from rebuy.operators.labels import repurchase_labels
+from rebuy.operators.clean import DEFAULT_WINDOW, Horizon, history, in_label_window
 
 HOME_COUNTRY = "United Kingdom"
 RECENT_WINDOWS = (30, 60, 90)
@@ -37,14 +35,14 @@ FEATURES_30 = FEATURES_12 + [
 ]
 
 
-def _rfm_aggregates(window: Horizon, home_country: str, enrich: bool, windows=RECENT_WINDOWS):
+def _line_aggregates(window: Horizon, enrich: bool):
+    """Per-customer aggregates over history lines that need no distinct count,
+    so Spark keeps them in hash aggregation with map-side combining."""
     ts = F.col("invoice_ts")
     aggs = [
         F.min(ts).alias("_first_ts"),
         F.max(ts).alias("_last_ts"),
-        F.count_distinct("invoice").alias("frequency"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct("stock_code").alias("n_products"),
         F.sum("revenue").alias("monetary"),
         F.avg("revenue").alias("avg_line"),
         F.avg(F.col("quantity").cast("double")).alias("avg_qty"),
@@ -57,14 +55,33 @@ def _rfm_aggregates(window: Horizon, home_country: str, enrich: bool, windows=RE
             F.mode(weekday, deterministic=True).cast("int").alias("day_of_week_mode"),
             F.mode(F.hour(ts), deterministic=True).cast("int").alias("hour_mode"),
             F.avg((weekday >= 5).cast("double")).alias("weekend_ratio"),
-            F.count_distinct("country").alias("n_countries"),
+            # A customer's set of countries is bounded by the number of countries.
+            F.size(F.collect_set("country")).cast("bigint").alias("n_countries"),
         ]
-        for days in windows:
-            start = ntz(window.cutoff - dt.timedelta(days=days))
-            aggs.append(F.count_distinct(F.when(ts >= start, F.col("invoice"))).alias(f"freq_last{days}d"))
     return aggs
 
 
+def _invoice_counts(hist: DataFrame, window: Horizon, enrich: bool, windows=RECENT_WINDOWS) -> DataFrame:
+    """Distinct invoices per customer, overall and in the trailing windows, from
+    one row per (customer, invoice)."""
+    ts = F.col("invoice_ts")
+    flags = []
+    if enrich:
+        flags = [F.max((ts >= ntz(window.cutoff - dt.timedelta(days=d))).cast("int")).alias(f"_in{d}")
+                 for d in windows]
+    per_invoice = hist.groupBy("customer_id", "invoice").agg(F.count(F.lit(1)).alias("_n"), *flags)
+    per_invoice = per_invoice.where(F.col("invoice").isNotNull())
+    return per_invoice.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("frequency"),
+        *([F.sum(f"_in{d}").cast("bigint").alias(f"freq_last{d}d") for d in windows] if enrich else []))
+
+
+def _product_counts(hist: DataFrame) -> DataFrame:
+    """Distinct stock codes (case-sensitive) per customer."""
+    return (hist.where(F.col("stock_code").isNotNull()).select("customer_id", "stock_code").distinct()
+            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_products")))
+
+
 def _rfm_columns(window: Horizon, home_country: str):
     cutoff = ntz(window.cutoff)
     recency = whole_days(F.col("_last_ts"), cutoff)
@@ -72,7 +89,7 @@ def _rfm_columns(window: Horizon, home_country: str):
     return {
         "recency": recency,
         "tenure": tenure,
-        "avg_ticket": F.col("monetary") / F.col("frequency"),
+        "avg_ticket": F.try_divide(F.col("monetary"), F.col("frequency")),
         "is_uk": F.coalesce((F.col("top_country") == F.lit(home_country)).cast("int"), F.lit(0)),
         "buys_per_month": F.col("frequency") / (F.greatest(tenure, F.lit(1)) / F.lit(30.0)),
     }
@@ -80,10 +97,20 @@ def _rfm_columns(window: Horizon, home_country: str):
 
 def customer_aggregates(clean: DataFrame, window: Horizon = DEFAULT_WINDOW,
                         home_country: str = HOME_COUNTRY, enrich: bool = False) -> DataFrame:
-    """One grouped pass over history lines with every plain aggregate feature."""
+    """Every plain per-customer feature over history lines.
+
+    Three grouped passes joined on the customer: line-level sums and modes,
+    one row per (customer, invoice) for invoice counts, and one row per
+    (customer, product) for the product count. None needs a distinct
+    aggregate, so all stay hash aggregates with map-side combining.
+    """
     hist = history(clean, window)
-    agg = hist.groupBy("customer_id").agg(*_rfm_aggregates(window, home_country, enrich))
-    return agg.withColumns(_rfm_columns(window, home_country))
+    lines = hist.groupBy("customer_id").agg(*_line_aggregates(window, enrich))
+    counts = ["frequency", "n_products"] + ([f"freq_last{d}d" for d in RECENT_WINDOWS] if enrich else [])
+    table = (lines.join(_invoice_counts(hist, window, enrich), on="customer_id", how="left")
+             .join(_product_counts(hist), on="customer_id", how="left"))
+    table = table.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in counts})
+    return table.withColumns(_rfm_columns(window, home_country))
 
 
 RFM_COLUMNS = ["customer_id", "top_country"] + FEATURES_12
@@ -123,19 +150,8 @@ def purchase_gaps(clean: DataFrame, window: Horizon = DEFAULT_WINDOW) -> DataFra
     takes its predecessor from the customer's previous non-empty month through a
     small per-month carry table, so no window holds a whole customer.
     """
-    ts = F.col("invoice_ts")
-    times = history(clean, window).select("customer_id", "invoice_ts").distinct() \
-        .withColumn("_month", _month_key(ts))
-    inner = times.withColumn(
-        "prev_ts", F.lag("invoice_ts").over(Window.partitionBy("customer_id", "_month").orderBy("invoice_ts")))
-    carry = (times.groupBy("customer_id", "_month").agg(F.max("invoice_ts").alias("_month_last"))
-             .withColumn("_carry", F.lag("_month_last").over(Window.partitionBy("customer_id").orderBy("_month")))
-             .select("customer_id", "_month", "_carry"))
-    gaps = (inner.join(carry, on=["customer_id", "_month"], how="inner")
-            .withColumn("prev_ts", F.coalesce(F.col("prev_ts"), F.col("_carry")))
-            .where(F.col("prev_ts").isNotNull()))
-    return gaps.select("customer_id", "prev_ts", "invoice_ts",
-                       whole_days(F.col("prev_ts"), ts).alias("gap_days"))
+    times = history(clean, window).select("customer_id", "invoice_ts").distinct()
+    return _gaps_from_times(times)
 
 
 def purchase_intervals(clean: DataFrame, window: Horizon = DEFAULT_WINDOW, customers: DataFrame | None = None) -> DataFrame:
@@ -210,16 +226,67 @@ def derived_features(clean: DataFrame, window: Horizon = DEFAULT_WINDOW, home_co
     return agg.withColumns(derived_columns()).select("customer_id", *DERIVED_COLUMNS)
 
 
+def per_time(clean: DataFrame, window: Horizon = DEFAULT_WINDOW) -> DataFrame:
+    """Lines up to the end of the label window collapsed to one row per customer
+    and distinct timestamp (revenue sum, line count). Gaps, halves and labels
+    all derive from it, which shrinks a hot customer to its distinct times."""
+    return (clean.where(F.col("invoice_ts") <= ntz(window.end))
+            .groupBy("customer_id", "invoice_ts")
+            .agg(F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("_lines")))
+
+
+def _gaps_from_times(times: DataFrame) -> DataFrame:
+    ts = F.col("invoice_ts")
+    times = times.withColumn("_month", _month_key(ts))
+    inner = times.withColumn(
+        "prev_ts", F.lag("invoice_ts").over(Window.partitionBy("customer_id", "_month").orderBy("invoice_ts")))
+    carry = (times.groupBy("customer_id", "_month").agg(F.max("invoice_ts").alias("_month_last"))
+             .withColumn("_carry", F.lag("_month_last").over(Window.partitionBy("customer_id").orderBy("_month")))
+             .select("customer_id", "_month", "_carry"))
+    gaps = (inner.join(carry, on=["customer_id", "_month"], how="inner")
+            .withColumn("prev_ts", F.coalesce(F.col("prev_ts"), F.col("_carry")))
+            .where(F.col("prev_ts").isNotNull()))
+    return gaps.select("customer_id", "prev_ts", "invoice_ts", whole_days(F.col("prev_ts"), ts).alias("gap_days"))
+
+
 def customer_features(clean: DataFrame, window: Horizon = DEFAULT_WINDOW, home_country: str = HOME_COUNTRY,
                       enrich: bool = True) -> DataFrame:
     """The labelled customer table: 12 (enrich=False) or 30 features plus `repurchase`,
-    one row per customer with history before the cutoff."""
-    labels = repurchase_labels(clean, window)
+    one row per customer with history before the cutoff.
+
+    Two passes over the lines: the grouped line-level aggregate of history, and
+    the per-(customer, time) pre-aggregate that yields labels, gaps and trend.
+    """
+    cutoff = ntz(window.cutoff)
+    times = per_time(clean, window)
+    labels = (times.groupBy("customer_id")
+              .agg(F.min("invoice_ts").alias("_first"),
+                   F.max(in_label_window(window).cast("int")).alias("repurchase"))
+              .where(F.col("_first") < cutoff)
+              .select("customer_id", F.col("repurchase").cast("int")))
     agg = customer_aggregates(clean, window, home_country, enrich=enrich)
     if not enrich:
         return agg.join(labels, on="customer_id", how="inner").select("customer_id", *FEATURES_12, "repurchase")
     agg = agg.withColumns(derived_columns())
-    blocks = [agg, purchase_intervals(clean, window, customers=agg.select("customer_id")),
-              revenue_trend(clean, window), labels]
-    table = reduce(lambda a, b: a.join(b, on="customer_id", how="inner"), blocks)
+    hist_times = times.where(F.col("invoice_ts") < cutoff)
+
+    gap_stats = _gaps_from_times(hist_times.select("customer_id", "invoice_ts")).groupBy("customer_id").agg(
+        F.avg(F.col("gap_days").cast("double")).alias("_mean"),
+        F.stddev_samp(F.col("gap_days").cast("double")).alias("_std"))
+    mean = F.coalesce(F.col("_mean"), F.lit(NO_GAP_MEAN))
+    std = F.coalesce(F.col("_std"), F.lit(0.0))
+    cv = F.when(F.col("_mean").isNull() | (F.col("_mean") == 0), F.lit(0.0)).otherwise(std / F.col("_mean"))
+
+    bounds = agg.select("customer_id", F.col("_first_ts").alias("first_ts"), F.col("_last_ts").alias("last_ts"))
+    early = _half(F.col("invoice_ts"), F.col("first_ts"), F.col("last_ts")) == "early"
+    sums = hist_times.join(bounds, on="customer_id", how="inner").groupBy("customer_id").agg(
+        F.sum(F.when(early, F.col("_rev")).otherwise(F.lit(0.0))).alias("_e"),
+        F.sum(F.when(~early, F.col("_rev")).otherwise(F.lit(0.0))).alias("_l"))
+    total = F.col("_e") + F.col("_l")
+    trend = F.when((F.col("n_lines") <= 1) | (total <= 0), F.lit(0.0)).otherwise((F.col("_l") - F.col("_e")) / total)
+
+    table = (agg.join(sums, on="customer_id", how="inner")
+             .join(gap_stats, on="customer_id", how="left")
+             .join(labels, on="customer_id", how="inner")
+             .withColumns({"ipi_mean": mean, "ipi_std": std, "ipi_cv": cv, "revenue_trend": trend}))
     return table.select("customer_id", *FEATURES_30, "repurchase")

@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +59,7 @@ def _rank_targets(n: int, fractions: list[float]):
 
 
 def exact_quantiles(df: DataFrame, value: str, fractions: list[float], by: list[str] | None = None,
-                    bins: int = 2048, small_range_rows: int = 50_000, max_groups: int = 100_000,
+                    bins: int = 2048, small_range_rows: int = 200_000, max_groups: int = 100_000,
                     max_rounds: int = 64) -> DataFrame:
     """Exact linearly interpolated quantiles of `value` per group.
 
@@ -70,6 +71,16 @@ def exact_quantiles(df: DataFrame, value: str, fractions: list[float], by: list[
     by = list(by or [])
     gcols = _group_cols(by)
     data = _prepared(df, value, by)
+    cached: list[DataFrame] = []
+    try:
+        return _exact_quantiles(spark, data, by, gcols, fractions, bins, small_range_rows, max_groups, max_rounds,
+                                cached)
+    finally:
+        for c in cached:
+            c.unpersist()
+
+
+def _exact_quantiles(spark, data, by, gcols, fractions, bins, small_range_rows, max_groups, max_rounds, cached):
 
     stats = data.groupBy(*gcols).agg(
         F.count(F.lit(1)).alias("n"), F.min(_X).alias("lo"), F.max(_X).alias("hi"))
@@ -91,6 +102,11 @@ def exact_quantiles(df: DataFrame, value: str, fractions: list[float], by: list[
     next_id = len(ranges)
     rounds = 0
     open_ranges = ranges
+    if any(r.count > small_range_rows for r in ranges):
+        # Histogram rounds re-read the values: keep just the group key and the
+        # value (a few bytes per row) rather than re-running the upstream plan.
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(data)
     while open_ranges:
         rounds += 1
         resolved = [r for r in open_ranges if r.lo == r.hi]
