@@ -132,11 +132,46 @@ def score_deciles(scored: DataFrame, q: int = 10, by: str = MODEL) -> DataFrame:
     return _assign_deciles(scored, edges, by).select(by, "customer_id", "p", "y", "decile")
 
 
-def approx_score_deciles(scored: DataFrame, q: int = 10, relative_error: float = 0.001, by: str = MODEL) -> DataFrame:
-    """As `score_deciles`, with edges from a mergeable sketch (rank error bounded
-    by `relative_error`) in one pass."""
-    fractions = [i / q for i in range(q + 1)]
-    edges = approx_quantiles(scored, "p", fractions, by=[by], relative_error=relative_error)
+def approx_score_deciles(scored: DataFrame, q: int = 10, relative_error: float = 0.001, by: str = MODEL,
+                         max_models: int = 1000) -> DataFrame:
+    """As `score_deciles`, with edges from a mergeable sketch in one pass.
+
+    For each edge the two neighbouring ranks that the exact edge interpolates
+    between are estimated with the sketch (rank error bounded by
+    `relative_error`), then interpolated the same way, so long runs of tied
+    scores give exactly the exact edges and other edges move by a bounded rank.
+    """
+    import math
+
+    counts = scored.groupBy(by).count().limit(max_models + 1).collect()
+    if len(counts) > max_models:
+        raise ValueError(f"more than {max_models} models")
+    accuracy = int(math.ceil(1.0 / relative_error))
+    plans, aggs = [], []
+    for i, row in enumerate(counts):
+        n = row["count"]
+        ranks = []
+        for j in range(q + 1):
+            h = (n - 1) * (j / q)
+            ranks.append((h, math.floor(h), math.ceil(h)))
+        wanted = sorted({k for _, lo, hi in ranks for k in (lo, hi)})
+        fractions = [min(1.0, (k + 0.5) / n) for k in wanted]
+        plans.append((row[by], ranks, wanted))
+        aggs.append(F.percentile_approx(F.when(F.col(by) == F.lit(row[by]), F.col("p")), fractions, accuracy)
+                    .alias(f"_m{i}"))
+    edges_rows = []
+    if aggs:
+        values = scored.agg(*aggs).collect()[0]
+        for i, (model, ranks, wanted) in enumerate(plans):
+            at = dict(zip(wanted, values[f"_m{i}"] or []))
+            for j, (h, lo, hi) in enumerate(ranks):
+                va, vb = at.get(lo), at.get(hi)
+                if va is None or vb is None:
+                    continue
+                edges_rows.append((model, j, va if va == vb else va + (h - lo) * (vb - va)))
+    field = scored.schema[by]
+    schema = f"{by} {field.dataType.simpleString()}, q_index int, quantile double"
+    edges = scored.sparkSession.createDataFrame(edges_rows, schema)
     return _assign_deciles(scored, edges, by).select(by, "customer_id", "decile")
 
 

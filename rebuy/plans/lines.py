@@ -10,7 +10,8 @@ from rebuy.operators import evaluate as E
 from rebuy.operators import features as FT
 from rebuy.operators import labels as L
 from rebuy.operators import reports as R
-from rebuy.sources.tables import LINE_NAMES, read_lines
+from rebuy.session import checkpoint_root
+from rebuy.sources.tables import read_lines
 
 
 def cancellation_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +125,12 @@ def recency_decile_repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of customers who buy again within 180 days, by decile of the score
     1 / (1 + recency): decile 9 holds the most recent buyers."""
     features = FT.customer_features(C.clean_lines(read_lines(spark, data_dir)), enrich=False)
+    checkpoint_root(spark)
+    # The decile edges take several passes over the scores: cut the lineage so
+    # they read one small table instead of re-running the line pipeline.
     scored = features.select(F.lit("recency").alias("model"), "customer_id",
                              (F.lit(1.0) / (F.lit(1.0) + F.col("recency"))).alias("p"),
-                             F.col("repurchase").alias("y"))
+                             F.col("repurchase").alias("y")).checkpoint()
     gains = E.decile_gains(E.score_deciles(scored))
     return gains.select("decile", "customers", "repurchase_pct")
 
