@@ -66,3 +66,12 @@ def test_settings_from_trial_maps_names():
 def test_unsupported_setting_is_rejected():
     with pytest.raises(ValueError):
         M.build_estimator("boosted", {"reg_alpha": "1"}, 12, 100)
+
+
+def test_refit_repeats_under_other_partitioning(planted):
+    settings = {"n_estimators": "8", "max_depth": "3", "subsample": "0.7", "colsample_bytree": "0.5"}
+    a = {r["customer_id"]: r["p"] for r in M.score(M.fit(planted, FEATURES_12, "boosted", settings),
+                                                    planted, FEATURES_12).collect()}
+    b = {r["customer_id"]: r["p"] for r in M.score(M.fit(planted.repartition(7), FEATURES_12, "boosted", settings),
+                                                    planted, FEATURES_12).collect()}
+    assert a == b
