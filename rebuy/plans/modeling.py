@@ -79,9 +79,8 @@ def _fit_and_score(train, test, columns, family, settings, name):
     return model, M.score(model, test, columns, name)
 
 
-def _baseline(spark, data_dir, family, settings, name) -> DataFrame:
-    features = labelled_customers(spark, data_dir, False)
-    split = _split_of(features)
+def _baseline(spark, data_dir, family, settings, name, prepared=None) -> DataFrame:
+    features, split = prepared or _prepared_12(spark, data_dir)
     if family == "logistic":
         scaled = S.standardize(features, split, FT.FEATURES_12).join(
             features.select("customer_id", "repurchase"), on="customer_id")
@@ -91,6 +90,11 @@ def _baseline(spark, data_dir, family, settings, name) -> DataFrame:
     return _fit_and_score(train, test, FT.FEATURES_12, family, settings, name)[1]
 
 
+def _prepared_12(spark, data_dir):
+    features = labelled_customers(spark, data_dir, False)
+    return features, _split_of(features)
+
+
 def logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2 logistic regression (C = 1) on standardised features; hold-out scores."""
     return _baseline(spark, data_dir, "logistic", M.LOGISTIC, "logistic")
@@ -113,9 +117,10 @@ def leaf_budget_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out scores of the four baselines, fitted concurrently."""
+    prepared = _prepared_12(spark, data_dir)
     jobs = [(family, settings, family) for family, settings in BASELINES]
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        parts = list(pool.map(lambda j: _baseline(spark, data_dir, *j).checkpoint(), jobs))
+        parts = list(pool.map(lambda j: _baseline(spark, data_dir, *j, prepared=prepared).checkpoint(), jobs))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
