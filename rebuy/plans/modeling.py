@@ -8,6 +8,7 @@ replay the line-level pipeline and fits read a short lineage.
 
 from __future__ import annotations
 
+import hashlib
 import random
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,6 +28,7 @@ from rebuy.sources.reports import write_report
 from rebuy.sources.tables import read_lines, read_trials
 
 POSITIVE_WEIGHT = 1.220485824793041
+SEARCH_BUDGET_S = 600
 BASELINES = [("logistic", M.LOGISTIC), ("random_forest", M.RANDOM_FOREST),
              ("boosted", M.BOOSTED), ("leaf_boosted", M.LEAF_BOOSTED)]
 
@@ -270,11 +272,16 @@ def _load_history(spark, path: str) -> list:
     return out
 
 
+def _study_dir(spark: SparkSession, data_dir: str, study: str) -> str:
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return shared_dir(spark, f"search/{study}/{key}")
+
+
 def run_search(spark: SparkSession, data_dir: str, study: str = "repurchase", n_trials: int = 100, k: int = 5,
                time_budget_s: float | None = None, trials_dir: str | None = None) -> DataFrame:
     """Adaptive cross-family search; every finished trial is appended to the
     study's trial table, and a rerun resumes from it."""
-    path = trials_dir or shared_dir(spark, f"search/{study}")
+    path = trials_dir or _study_dir(spark, data_dir, study)
     train, _ = _training_folds(spark, data_dir, True, k=k)
     history = _load_history(spark, path)
 
@@ -289,9 +296,9 @@ def run_search(spark: SparkSession, data_dir: str, study: str = "repurchase", n_
 def adaptive_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100-trial, five-fold adaptive search; returns the study's trials.
 
-    Runs for at most 20 minutes per call and resumes from the stored trials on
-    the next call."""
-    return run_search(spark, data_dir, time_budget_s=1200)
+    Starts no new batch of trials after ten minutes per call, and resumes from
+    the stored trials on the next call."""
+    return run_search(spark, data_dir, time_budget_s=SEARCH_BUDGET_S)
 
 
 def repurchase_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,8 +306,8 @@ def repurchase_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per model with its hold-out AUC, and writes the search
     results as a JSON report."""
-    trials = run_search(spark, data_dir, time_budget_s=1200)
-    best = TU.best_trial(_load_history(spark, shared_dir(spark, "search/repurchase")))
+    trials = run_search(spark, data_dir, time_budget_s=SEARCH_BUDGET_S)
+    best = TU.best_trial(_load_history(spark, _study_dir(spark, data_dir, "repurchase")))
     features = labelled_customers(spark, data_dir, True)
     train, test = _with_split(features, _split_of(features))
     family, settings = ("boosted", dict(M.TUNED_BOOSTED)) if best is None else (best.family, best.settings)
