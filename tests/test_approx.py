@@ -1,7 +1,6 @@
 """Sketch-based queries stay within their promised rank error."""
 
-import pytest
-from pyspark.sql import functions as F
+
 
 from rebuy.operators import clean as C
 from rebuy.operators import evaluate as E
