@@ -1,7 +1,5 @@
 """Sketch-based queries stay within their promised rank error."""
 
-
-
 from rebuy.operators import clean as C
 from rebuy.operators import evaluate as E
 from rebuy.sources.tables import read_lines, read_scores
