@@ -230,9 +230,12 @@ def per_time(clean: DataFrame, window: Horizon = DEFAULT_WINDOW) -> DataFrame:
     """Lines up to the end of the label window collapsed to one row per customer
     and distinct timestamp (revenue sum, line count). Gaps, halves and labels
     all derive from it, which shrinks a hot customer to its distinct times."""
+    # `_hist` is an aggregate output, so a filter on it stays above the
+    # aggregate and every consumer shares the same exchange.
     return (clean.where(F.col("invoice_ts") <= ntz(window.end))
             .groupBy("customer_id", "invoice_ts")
-            .agg(F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("_lines")))
+            .agg(F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("_lines"),
+                 F.max((F.col("invoice_ts") < ntz(window.cutoff)).cast("int")).alias("_hist")))
 
 
 def _gaps_from_times(times: DataFrame) -> DataFrame:
@@ -268,7 +271,7 @@ def customer_features(clean: DataFrame, window: Horizon = DEFAULT_WINDOW, home_c
     if not enrich:
         return agg.join(labels, on="customer_id", how="inner").select("customer_id", *FEATURES_12, "repurchase")
     agg = agg.withColumns(derived_columns())
-    hist_times = times.where(F.col("invoice_ts") < cutoff)
+    hist_times = times.where(F.col("_hist") == 1)
 
     gap_stats = _gaps_from_times(hist_times.select("customer_id", "invoice_ts")).groupBy("customer_id").agg(
         F.avg(F.col("gap_days").cast("double")).alias("_mean"),
@@ -277,7 +280,8 @@ def customer_features(clean: DataFrame, window: Horizon = DEFAULT_WINDOW, home_c
     std = F.coalesce(F.col("_std"), F.lit(0.0))
     cv = F.when(F.col("_mean").isNull() | (F.col("_mean") == 0), F.lit(0.0)).otherwise(std / F.col("_mean"))
 
-    bounds = agg.select("customer_id", F.col("_first_ts").alias("first_ts"), F.col("_last_ts").alias("last_ts"))
+    bounds = hist_times.groupBy("customer_id").agg(F.min("invoice_ts").alias("first_ts"),
+                                                   F.max("invoice_ts").alias("last_ts"))
     early = _half(F.col("invoice_ts"), F.col("first_ts"), F.col("last_ts")) == "early"
     sums = hist_times.join(bounds, on="customer_id", how="inner").groupBy("customer_id").agg(
         F.sum(F.when(early, F.col("_rev")).otherwise(F.lit(0.0))).alias("_e"),

@@ -23,8 +23,9 @@ LOGISTIC = {"C": "1.0", "max_iter": "2000"}
 RANDOM_FOREST = {"n_estimators": "400", "max_depth": "10", "max_features": "sqrt"}
 BOOSTED = {"n_estimators": "600", "max_depth": "5", "learning_rate": "0.05", "subsample": "0.9",
            "colsample_bytree": "0.9"}
+# The leaf-budgeted learner keeps its default minimum of 20 rows per leaf.
 LEAF_BOOSTED = {"n_estimators": "600", "num_leaves": "63", "learning_rate": "0.05", "subsample": "0.9",
-                "colsample_bytree": "0.9"}
+                "colsample_bytree": "0.9", "min_child_samples": "20"}
 TUNED_BOOSTED = {"n_estimators": "607", "max_depth": "3", "learning_rate": "0.008987707278127354",
                  "subsample": "0.9661482947292881", "colsample_bytree": "0.4918544004808804",
                  "min_child_weight": "19", "scale_pos_weight": "1.220485824793041"}
