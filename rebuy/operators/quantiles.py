@@ -58,6 +58,23 @@ def _rank_targets(n: int, fractions: list[float]):
     return out
 
 
+# First-round bins: 64 per octave of |x|, mirrored for negative values, so the
+# bin is a non-decreasing function of x that needs no minimum or maximum.
+_LOG_BINS_PER_OCTAVE = 64
+_LOG_OFFSET = 200_000
+_INF_BIN = 1_000_000
+
+
+def _log_bin() -> F.Column:
+    x = F.col(_X)
+    mag = F.floor(F.log2(F.abs(x)) * F.lit(_LOG_BINS_PER_OCTAVE)) + F.lit(_LOG_OFFSET)
+    return (F.when(x == float("inf"), F.lit(_INF_BIN))
+            .when(x == float("-inf"), F.lit(-_INF_BIN))
+            .when(x > 0, mag)
+            .when(x < 0, -mag)
+            .otherwise(F.lit(0))).cast("bigint")
+
+
 def exact_quantiles(df: DataFrame, value: str, fractions: list[float], by: list[str] | None = None,
                     bins: int = 2048, small_range_rows: int = 200_000, max_groups: int = 100_000,
                     max_rounds: int = 64) -> DataFrame:
@@ -80,23 +97,40 @@ def exact_quantiles(df: DataFrame, value: str, fractions: list[float], by: list[
             c.unpersist()
 
 
-def _exact_quantiles(spark, data, by, gcols, fractions, bins, small_range_rows, max_groups, max_rounds, cached):
+def _first_round(data: DataFrame, gcols, fractions, max_rows: int):
+    """Bins of a monotone log-scale histogram that hold a wanted rank, with the
+    exact number of rows before each; the running counts are windowed per group
+    over the (few) occupied bins."""
+    hist = data.groupBy(*gcols, _log_bin().alias("_bin")).agg(
+        F.count(F.lit(1)).alias("c"), F.min(_X).alias("vmin"), F.max(_X).alias("vmax"))
+    before = Window.partitionBy(*gcols).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumns({
+        "below": F.coalesce(F.sum("c").over(before), F.lit(0)),
+        "n": F.sum("c").over(Window.partitionBy(*gcols)),
+    })
+    n1 = F.col("n") - 1
+    ranks = F.array(*[e for f in fractions for e in (F.floor(n1 * F.lit(float(f))), F.ceil(n1 * F.lit(float(f))))])
+    hit = F.filter(ranks, lambda k: (k >= F.col("below")) & (k < F.col("below") + F.col("c")))
+    picked = hist.withColumn("_ranks", F.array_distinct(hit)).where(F.size("_ranks") > 0)
+    rows = picked.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError("too many groups for exact_quantiles; use approx_quantiles")
+    return rows
+
 
-    stats = data.groupBy(*gcols).agg(
-        F.count(F.lit(1)).alias("n"), F.min(_X).alias("lo"), F.max(_X).alias("hi"))
-    stats_rows = stats.limit(max_groups + 1).collect()
-    if len(stats_rows) > max_groups:
-        raise ValueError(f"exact_quantiles supports at most {max_groups} groups; use approx_quantiles")
+def _exact_quantiles(spark, data, by, gcols, fractions, bins, small_range_rows, max_groups, max_rounds, cached):
+    max_rows = max_groups * 2 * max(1, len(fractions))
+    first = _first_round(data, gcols, fractions, max_rows)
 
     ranges: list[_Range] = []
     wanted: dict[tuple, list] = {}
-    for rid, row in enumerate(stats_rows):
+    for rid, row in enumerate(first):
         group = tuple(row[c] for c in gcols)
         n = row["n"]
-        targets = _rank_targets(n, fractions)
-        wanted[group] = (n, targets)
-        ranks = {k for _, a, b in targets for k in (a, b)}
-        ranges.append(_Range(rid, group, row["lo"], row["hi"], n, 0, ranks))
+        if group not in wanted:
+            wanted[group] = (n, _rank_targets(n, fractions))
+        ranges.append(_Range(rid, group, row["vmin"], row["vmax"], row["c"], row["below"],
+                             {int(k) for k in row["_ranks"]}))
 
     values: dict[tuple, float] = {}  # (group, rank) -> value
     next_id = len(ranges)

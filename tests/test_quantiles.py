@@ -23,6 +23,7 @@ def test_exact_quantiles_match_brute_force(spark, small_rows):
         "ties": [float(rnd.randint(0, 5)) for _ in range(3000)],
         "skewed": [rnd.paretovariate(0.7) for _ in range(3000)],
         "one": [4.2],
+        "signed": [rnd.uniform(-50, 50) for _ in range(500)] + [0.0] * 40 + [-0.0, float("inf"), float("-inf")],
     }
     rows = [(g, x) for g, xs in groups.items() for x in xs] + [("ties", None), ("skewed", float("nan"))]
     df = spark.createDataFrame(rows, "g string, x double")
@@ -30,7 +31,9 @@ def test_exact_quantiles_match_brute_force(spark, small_rows):
     got = exact_quantiles(df, "x", fractions, by=["g"], bins=16, small_range_rows=small_rows).collect()
     assert len(got) == len(groups) * len(fractions)
     for r in got:
-        assert r["quantile"] == pytest.approx(brute(groups[r["g"]], r["fraction"]), rel=1e-12)
+        want = brute(groups[r["g"]], r["fraction"]) if r["fraction"] not in (0.0, 1.0) else (
+            min(groups[r["g"]]) if r["fraction"] == 0.0 else max(groups[r["g"]]))
+        assert r["quantile"] == pytest.approx(want, rel=1e-12)
 
 
 def test_approx_quantiles_rank_error(spark):
