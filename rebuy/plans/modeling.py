@@ -322,16 +322,23 @@ def repurchase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out scores of the four baselines (12 features) and the refitted
+    winner (30 features) on the shared hold-out: model, customer_id, p, y."""
+    model, _, test = refit_best_model(spark, data_dir)
+    tuned = M.score(model, test, FT.FEATURES_30, "tuned_boosted")
+    return baseline_scores(spark, data_dir).unionByName(tuned)
+
+
 def final_model_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Baselines and the tuned winner on one hold-out: metrics, ROC points,
     calibration, importances, deciles and data quality, written as one JSON report.
     Returns the metrics table."""
     from rebuy.plans.profiles import quality_record
 
-    baselines = baseline_scores(spark, data_dir)
     model, _, test = refit_best_model(spark, data_dir)
     tuned = M.score(model, test, FT.FEATURES_30, "tuned_boosted")
-    scored = baselines.unionByName(tuned).checkpoint()
+    scored = baseline_scores(spark, data_dir).unionByName(tuned).checkpoint()
     metrics = E.compare_models(scored).cache()
     deciles = E.score_deciles(scored)
     sections = {
