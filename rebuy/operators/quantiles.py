@@ -7,7 +7,7 @@ repeated histogram narrowing: each round is one distributed aggregation that
 counts rows per value bin inside the still-open ranges, which fixes how many
 rows lie below each bin, so the open range shrinks to the bin that holds the
 wanted rank. When a range holds few rows, a window over just those rows picks
-the exact row. The driver only sees per-bin counts.
+the exact row. The Spark driver only sees per-bin counts.
 
 The interpolation is the usual linear one: for fraction f over n sorted values,
 h = f * (n - 1) and the quantile is v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]).
