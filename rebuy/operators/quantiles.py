@@ -87,8 +87,11 @@ def exact_quantiles(df: DataFrame, value: str, fractions: list[float], by: list[
     spark = df.sparkSession
     by = list(by or [])
     gcols = _group_cols(by)
-    data = _prepared(df, value, by)
-    cached: list[DataFrame] = []
+    # Every pass reads only the group key and the value: keep that projection
+    # (a few bytes per row, spilling to disk when large) instead of re-running
+    # the upstream plan for each pass.
+    data = _prepared(df, value, by).persist(StorageLevel.MEMORY_AND_DISK)
+    cached: list[DataFrame] = [data]
     try:
         return _exact_quantiles(spark, data, by, gcols, fractions, bins, small_range_rows, max_groups, max_rounds,
                                 cached)
@@ -136,11 +139,6 @@ def _exact_quantiles(spark, data, by, gcols, fractions, bins, small_range_rows,
     next_id = len(ranges)
     rounds = 0
     open_ranges = ranges
-    if any(r.count > small_range_rows for r in ranges):
-        # Histogram rounds re-read the values: keep just the group key and the
-        # value (a few bytes per row) rather than re-running the upstream plan.
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(data)
     while open_ranges:
         rounds += 1
         resolved = [r for r in open_ranges if r.lo == r.hi]
