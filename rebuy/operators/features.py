@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rebuy.functions.expressions import micros_between, ntz, whole_days
 from rebuy.operators.clean import DEFAULT_WINDOW, Horizon, history, in_label_window
+from rebuy.session import checkpoint_root
 
 HOME_COUNTRY = "United Kingdom"
 RECENT_WINDOWS = (30, 60, 90)
@@ -262,6 +263,12 @@ def customer_features(clean: DataFrame, window: Horizon = DEFAULT_WINDOW, home_c
     """
     cutoff = ntz(window.cutoff)
     times = per_time(clean, window)
+    if enrich:
+        # Labels, gaps, halves and time bounds all read this table; each would
+        # otherwise re-scan the lines with a differently pruned aggregate.
+        # It has one row per customer and distinct time, far fewer than lines.
+        checkpoint_root(clean.sparkSession)
+        times = times.checkpoint()
     labels = (times.groupBy("customer_id")
               .agg(F.min("invoice_ts").alias("_first"),
                    F.max(in_label_window(window).cast("int")).alias("repurchase"))
