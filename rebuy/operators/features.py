@@ -71,10 +71,12 @@ def _invoice_counts(hist: DataFrame, window: Horizon, enrich: bool, windows=RECE
         flags = [F.max((ts >= ntz(window.cutoff - dt.timedelta(days=d))).cast("int")).alias(f"_in{d}")
                  for d in windows]
     per_invoice = hist.groupBy("customer_id", "invoice").agg(F.count(F.lit(1)).alias("_n"), *flags)
-    per_invoice = per_invoice.where(F.col("invoice").isNotNull())
+    # A null invoice is no invoice, but its customer still gets a row.
+    named = F.col("invoice").isNotNull()
     return per_invoice.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("frequency"),
-        *([F.sum(f"_in{d}").cast("bigint").alias(f"freq_last{d}d") for d in windows] if enrich else []))
+        F.count(F.col("invoice")).alias("frequency"),
+        *([F.coalesce(F.sum(F.when(named, F.col(f"_in{d}"))), F.lit(0)).cast("bigint").alias(f"freq_last{d}d")
+           for d in windows] if enrich else []))
 
 
 def _product_counts(hist: DataFrame) -> DataFrame:
@@ -134,10 +136,8 @@ def time_patterns(clean: DataFrame, window: Horizon = DEFAULT_WINDOW) -> DataFra
 
 def recent_frequency(clean: DataFrame, window: Horizon = DEFAULT_WINDOW, windows=RECENT_WINDOWS) -> DataFrame:
     """Distinct invoices in the last N days before the cutoff (start included), per customer."""
-    ts = F.col("invoice_ts")
-    aggs = [F.count_distinct(F.when(ts >= ntz(window.cutoff - dt.timedelta(days=d)), F.col("invoice")))
-            .alias(f"freq_last{d}d") for d in windows]
-    return history(clean, window).groupBy("customer_id").agg(*aggs)
+    counts = _invoice_counts(history(clean, window), window, True, windows)
+    return counts.select("customer_id", *[f"freq_last{d}d" for d in windows])
 
 
 def _month_key(ts):
