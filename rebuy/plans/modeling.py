@@ -24,7 +24,7 @@ from rebuy.operators import sampling as S
 from rebuy.operators import trials as TR
 from rebuy.operators import tuning as TU
 from rebuy.session import checkpoint_root, shared_dir
-from rebuy.sources.reports import write_report
+from rebuy.sources.reports import run_id, write_report
 from rebuy.sources.tables import read_lines, read_trials
 
 POSITIVE_WEIGHT = 1.220485824793041
@@ -350,8 +350,8 @@ def final_model_report(spark: SparkSession, data_dir: str, report_dir: str | Non
         "decile_extremes": E.decile_extremes(deciles),
         "data_quality": quality_record(spark, data_dir),
     }
-    # One JSON table per section under the report folder, written by the executors.
-    path = report_dir or shared_dir(spark, "reports/final")
+    # One JSON table per section under a new run folder, written by the executors.
+    path = f"{(report_dir or shared_dir(spark, 'reports/final')).rstrip('/')}/run={run_id()}"
     for name, df in sections.items():
-        df.write.mode("overwrite").json(f"{path}/{name}")
+        df.write.json(f"{path}/{name}")
     return metrics

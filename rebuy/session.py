@@ -35,24 +35,29 @@ def build_session(master: str | None = None, app_name: str = "rebuy",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (spark.checkpoint.dir).
+    """The cluster's shared folder named by spark.checkpoint.dir.
 
-    Raises when the session has none: jobs must not fall back to a
+    Makes sure DataFrame.checkpoint() can be used, and returns the configured
+    folder itself (Spark checkpoints go to a per-application subfolder of it,
+    while the tables this library keeps across runs live directly under it).
+    Raises when the session names no folder: jobs must not fall back to a
     machine-local folder on a cluster.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return root
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        sc.setCheckpointDir(configured)
+    if configured:
+        return configured
+    # Set with SparkContext.setCheckpointDir only: use the parent of the
+    # per-application folder Spark created under it.
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def shared_dir(spark: SparkSession, name: str, unique: bool = False) -> str:
-    """A folder under the shared checkpoint root for tables a job writes."""
+    """A folder under the shared checkpoint root for tables a job keeps."""
     root = checkpoint_root(spark).rstrip("/")
     suffix = f"-{uuid.uuid4().hex[:12]}" if unique else ""
     return f"{root}/rebuy/{name}{suffix}"
