@@ -10,6 +10,7 @@ from rebuy.operators import features as FT
 from rebuy.operators.labels import repurchase_labels
 from rebuy.sources.tables import LINE_COLUMNS
 
+# Invoice lines made up for the test; each row pins one cleaning or feature rule.
 ROWS = """100,10001,2,2011-03-11 00:00:00,5.0,1,United Kingdom
 101,10002A,1,2011-05-14 10:00:00,20.0,1,France
 101,10002a,1,2011-05-14 10:00:00,10.0,1,France

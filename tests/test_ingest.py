@@ -52,6 +52,7 @@ def test_header_order_does_not_matter(spark, sheets):
 
 
 def test_missing_header_rejects_whole_sheet(spark):
+    # A made-up sheet whose header lacks Customer ID.
     rows = [("wb", "s", 1, "Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Country", None, None),
             ("wb", "s", 2, "1", "A1", "x", "2", "40000.5", "1.5", "UK", None, None)]
     df = spark.createDataFrame(rows, "workbook string, sheet string, row_num bigint, " +
@@ -60,6 +61,7 @@ def test_missing_header_rejects_whole_sheet(spark):
 
 
 def test_cell_parsing(spark):
+    # Cells made up for the test, including deliberately unparseable ones.
     header = ("wb", "s", 1, "Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price",
               "Customer ID", "Country", None)
     rows = [header,

@@ -4,6 +4,7 @@ import pytest
 
 from rebuy.operators import evaluate as E
 
+# Scores and outcomes made up for the test.
 SCORES = [(0.9, 1), (0.8, 0), (0.8, 1), (0.6, 1), (0.4, 0), (0.3, 1), (0.1, 0), (0.1, 0)]
 
 
