@@ -57,8 +57,11 @@ class TextIndex:
     def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and end row of the suffixes that begin with each pattern (one a row),
         matched from its last number back."""
+        # Numbers above the sequence's largest are nowhere in it.
+        here = (patterns < len(self.before) - 1).all(1)
+        patterns = np.where(here[:, None], patterns, 0)
         low = np.zeros(len(patterns), np.int64)
-        high = np.full(len(patterns), len(self.last), np.int64)
+        high = np.where(here, len(self.last), 0)
         for symbol in patterns.T[::-1]:
             low = self.before[symbol] + self.ranks.rank(symbol, low)
             high = self.before[symbol] + self.ranks.rank(symbol, high)
