@@ -110,7 +110,7 @@ def mix_sources(docs: DataFrame, size: Column, key: str = "doc_id", source: str
             .checkpoint())
     # Running sums go by strata of like size, so each stretch of the sum holds its share of
     # words, and by slices within them, so no task holds a source.
-    slices = max(1, round((narrow.count() / 4096) ** 0.5))
+    slices = max(1, round((narrow.count() / 256) ** 0.5))
 
     def placed(df: DataFrame, hashed: Column, name: str) -> DataFrame:
         own = F.try_element_at("rates", F.col("size"))
