@@ -1,6 +1,6 @@
 """Benchmark decontamination: finds and removes test passages from training texts.
 
-Texts are indexed shard by shard (an Arrow batch of documents each) with an FM-index. The
+Texts are indexed shard by shard, some thousand documents each, with an FM-index. The
 windows of all test items are searched in it backwards, their places looked up, and
 overlapping places merged into spans to remove. Words that no test item has cannot be in a
 match: they only split the indexed sequence, and stretches too short for any window are left
@@ -26,6 +26,8 @@ WORD_BYTES = bytes(ord(chr(i).lower()) if chr(i).isalnum() else 32 for i in rang
 # Most words of test items searched in one go. More items go through in several.
 BLOCK_WORDS = 2_000_000
 BREAK = 1
+# Documents indexed together.
+SHARD = 2_000
 FOUND = "struct<n_words:bigint,spans:array<struct<start:bigint,end:bigint>>,items:array<string>>"
 
 
@@ -134,7 +136,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
             kind = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                               ("items", pa.list_(pa.string()))])
             for batch in texts:
-                yield pa.array(search_shard(batch.to_pylist(), windows), kind)
+                starts = range(0, len(batch), SHARD)
+                yield pa.array([x for i in starts for x in search_shard(batch.slice(i, SHARD).to_pylist(), windows)], kind)
 
         docs = docs.withColumn(f"found_{block}", search(F.col(text)))
     parts = [F.col(f"found_{b}") for b in range(blocks)]

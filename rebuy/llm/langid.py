@@ -26,8 +26,8 @@ START = "▁"
 UNKNOWN = "und"
 # Probability of a letter that the vocabulary lacks, the same in every language.
 STRANGE = 1e-7
-# Words whose scores a task remembers before it starts over.
-REMEMBERED = 1_000_000
+# Words whose scores a task remembers before it starts over, and words scored at once.
+REMEMBERED, AT_ONCE = 200_000, 10_000
 
 
 def read_pieces(path: str | None = None) -> list[str]:
@@ -57,7 +57,8 @@ class PieceModel:
         """Positions of words of equal length, with their letters as numbers."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(lengths, kind="stable")
-        for at in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+        cuts = np.union1d(np.flatnonzero(np.diff(lengths[order])) + 1, np.arange(0, len(words), AT_ONCE))
+        for at in np.split(order, cuts):
             if at.size:
                 text = "".join([START + words[i] for i in at])
                 code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -113,7 +114,7 @@ def fit_pieces(counts: dict[str, dict[str, int]], pieces: list[str], rounds: int
     """Piece probabilities from word counts by language, by expectation maximisation."""
     languages = sorted(counts)
     words = sorted({w for c in counts.values() for w in c})
-    weight = np.array([[counts[k].get(w, 0) for k in languages] for w in words], float).reshape(-1, len(languages))
+    weight = np.array([[counts[k].get(w, 0) for k in languages] for w in words], float).reshape(len(words), len(languages))
     used = {START, *"".join(words)}
     pieces = [p for p in pieces if used.issuperset(p)]
     letters = {c: i + 1 for i, c in enumerate(sorted({c for p in pieces for c in p}))}
