@@ -27,7 +27,7 @@ WORD_BYTES = bytes(ord(chr(i).lower()) if chr(i).isalnum() else 32 for i in rang
 BLOCK_WORDS = 2_000_000
 BREAK = 1
 # Documents indexed together.
-SHARD = 2_000
+SHARD = 1_000
 FOUND = "struct<n_words:bigint,spans:array<struct<start:bigint,end:bigint>>,items:array<string>>"
 
 
@@ -139,7 +139,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
                 starts = range(0, len(batch), SHARD)
                 yield pa.array([x for i in starts for x in search_shard(batch.slice(i, SHARD).to_pylist(), windows)], kind)
 
-        docs = docs.withColumn(f"found_{block}", search(F.col(text)))
+        # Else a filter on what is found would search twice.
+        docs = docs.withColumn(f"found_{block}", search.asNondeterministic()(F.col(text)))
     parts = [F.col(f"found_{b}") for b in range(blocks)]
     if blocks == 1:
         return docs.select(*columns, parts[0].alias("found"))
@@ -171,7 +172,8 @@ def cut_words(text: Column, spans: Column) -> Column:
             out.append(text)
         return pa.array(out, pa.string())
 
-    return cut(text, spans)
+    some = F.size(spans) > 0
+    return F.when(some, cut(F.when(some, text), spans)).otherwise(text)
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text",

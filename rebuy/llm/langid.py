@@ -11,7 +11,7 @@ import os
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, islice
 from typing import Iterator
 
 import numpy as np
@@ -28,6 +28,8 @@ UNKNOWN = "und"
 STRANGE = 1e-7
 # Words whose scores a task remembers before it starts over, and words scored at once.
 REMEMBERED, AT_ONCE = 200_000, 10_000
+# Texts whose words are held at a time.
+SLICE = 500
 
 
 def read_pieces(path: str | None = None) -> list[str]:
@@ -186,22 +188,23 @@ def language_of(text: Column, model: PieceModel) -> Column:
         known = np.zeros((0, len(model.languages)))
         for batch in texts:
             langs, scores = [], []
-            if len(numbers) > REMEMBERED:
-                numbers, known = defaultdict(count().__next__), known[:0]
-            uses = [np.fromiter(map(numbers.__getitem__, LETTERS.findall((t.as_py() or "").lower())), np.int64)
-                    for t in batch]
-            new = list(numbers)[len(known):]
-            if model.languages and new:
-                known = np.concatenate([known, model.score(new)])
-            for use in uses:
-                if not use.size or not model.languages:
-                    langs.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                total = known[use].sum(0)
-                best = int(total.argmax())
-                langs.append(model.languages[best])
-                scores.append(float(1 / np.exp(total - total[best]).sum()))
+            for start in range(0, len(batch), SLICE):
+                if len(numbers) > REMEMBERED:
+                    numbers, known = defaultdict(count().__next__), known[:0]
+                uses = [np.fromiter(map(numbers.__getitem__, LETTERS.findall((t.as_py() or "").lower())), np.int32)
+                        for t in batch.slice(start, SLICE)]
+                new = list(islice(numbers, len(known), None))
+                if model.languages and new:
+                    known = np.concatenate([known, model.score(new)])
+                for use in uses:
+                    if not use.size or not model.languages:
+                        langs.append(UNKNOWN)
+                        scores.append(0.0)
+                        continue
+                    total = known[use].sum(0)
+                    best = int(total.argmax())
+                    langs.append(model.languages[best])
+                    scores.append(float(1 / np.exp(total - total[best]).sum()))
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                              ["lang", "score"])
 

@@ -108,7 +108,8 @@ def without_spans(text: Column, spans: Column, mark: str = MARK) -> Column:
             out.append(text)
         return pa.array(out, pa.string())
 
-    return redact(text, spans)
+    some = F.size(spans) > 0
+    return F.when(some, redact(F.when(some, text), spans)).otherwise(text)
 
 
 def redact_secrets(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", length: str | None = None) -> DataFrame:
