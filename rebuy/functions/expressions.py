@@ -14,7 +14,7 @@ SERVICE_CODES = (
     "PADS", "C2", "B", "S", "TEST001", "TEST002", "GIFT", "SAMPLES",
 )
 # A code made only of letters is also a service code.
-LETTERS_ONLY = "^[A-Z]+$"
+LETTERS_ONLY = r"^[A-Z]+\z"
 CANCEL_PREFIX = "C"
 
 

@@ -152,8 +152,8 @@ def approx_score_deciles(scored: DataFrame, q: int = 10, relative_error: float =
         n = row["count"]
         ranks = []
         for j in range(q + 1):
-            h = (n - 1) * (j / q)
-            ranks.append((h, math.floor(h), math.ceil(h)))
+            at = (n - 1) * j
+            ranks.append((at / q, at // q, -(-at // q)))
         wanted = sorted({k for _, lo, hi in ranks for k in (lo, hi)})
         fractions = [min(1.0, (k + 0.5) / n) for k in wanted]
         plans.append((row[by], ranks, wanted))

@@ -108,11 +108,11 @@ def fit(train: DataFrame, columns: list[str], family: str, settings: dict, seed:
     parts = max(1, math.ceil(n_train / rows_per_partition))
     if family == "random_forest":
         parts = max(parts, train.sparkSession.sparkContext.defaultParallelism)
-    # Range-partitioning and sorting by customer makes every partition's rows and
+    # Hash-partitioning and sorting by customer makes every partition's rows and
     # their order a function of the data alone, so seeded row and feature
     # sampling, and hence the fitted model, repeat exactly on every run.
     data = (data.select(*keep, *([weight_col] if weight_col else []))
-            .repartitionByRange(parts, "customer_id").sortWithinPartitions("customer_id").cache())
+            .repartition(parts, "customer_id").sortWithinPartitions("customer_id").cache())
     try:
         return estimator.fit(data)
     finally:

@@ -37,7 +37,7 @@ def null_profile(df: DataFrame) -> DataFrame:
     counts = df.agg(F.count(F.lit(1)).alias("_rows"),
                     *[F.count(F.when(_missing(f), 1)).alias(f"_m{i}") for i, f in enumerate(fields)])
     entries = [F.struct(F.lit(f.name).alias("column_name"),
-                        (F.lit(100.0) * F.col(f"_m{i}") / F.col("_rows")).alias("null_pct"))
+                        F.try_divide(F.lit(100.0) * F.col(f"_m{i}"), F.col("_rows")).alias("null_pct"))
                for i, f in enumerate(fields)]
     return counts.select(F.inline(F.array(*entries)))
 
@@ -47,7 +47,7 @@ def null_percentages(df: DataFrame) -> F.Column:
     fields = df.schema.fields
     return F.map_from_arrays(
         F.array(*[F.lit(f.name) for f in fields]),
-        F.array(*[F.lit(100.0) * F.count(F.when(_missing(f), 1)) / F.count(F.lit(1)) for f in fields]))
+        F.array(*[F.try_divide(F.lit(100.0) * F.count(F.when(_missing(f), 1)), F.count(F.lit(1))) for f in fields]))
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:

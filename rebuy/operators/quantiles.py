@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from fractions import Fraction
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -48,13 +49,31 @@ def _group_cols(by: list[str]) -> list[str]:
     return list(by) if by else [_GROUP]
 
 
+def _ratio(f: float) -> Fraction:
+    """The simple ratio that a fraction stands for, such as 7/10 for 0.7, so that positions
+    that are whole numbers come out as such; else the exact value of the float."""
+    simple = Fraction(f).limit_denominator(100_000)
+    return simple if float(simple) == f else Fraction(f)
+
+
+def _rank_bounds(n1: F.Column, f: float) -> tuple[F.Column, F.Column]:
+    """Whole positions around n1 * f."""
+    ratio = _ratio(f)
+    if ratio.denominator > 100_000:
+        return F.floor(n1 * F.lit(float(f))), F.ceil(n1 * F.lit(float(f)))
+    over = F.pmod(n1 * ratio.numerator, F.lit(ratio.denominator).cast("bigint"))
+    low = ((n1 * ratio.numerator - over) / ratio.denominator).cast("bigint")
+    return low, low + F.when(over > 0, 1).otherwise(0)
+
+
 def _rank_targets(n: int, fractions: list[float]):
     out = []
     for f in fractions:
-        h = (n - 1) * f
+        ratio = _ratio(f)
+        h = (n - 1) * (ratio if ratio.denominator <= 100_000 else f)
         lo = math.floor(h)
         hi = math.ceil(h)
-        out.append((h, lo, min(hi, n - 1)))
+        out.append((float(h), lo, min(hi, n - 1)))
     return out
 
 
@@ -112,7 +131,7 @@ def _first_round(data: DataFrame, gcols, fractions, max_rows: int):
         "n": F.sum("c").over(Window.partitionBy(*gcols)),
     })
     n1 = F.col("n") - 1
-    ranks = F.array(*[e for f in fractions for e in (F.floor(n1 * F.lit(float(f))), F.ceil(n1 * F.lit(float(f))))])
+    ranks = F.array(*[e for f in fractions for e in _rank_bounds(n1, f)])
     hit = F.filter(ranks, lambda k: (k >= F.col("below")) & (k < F.col("below") + F.col("c")))
     picked = hist.withColumn("_ranks", F.array_distinct(hit)).where(F.size("_ranks") > 0)
     rows = picked.limit(max_rows + 1).collect()

@@ -84,4 +84,4 @@ def customer_year_summary(clean: DataFrame) -> DataFrame:
     return clean.groupBy("customer_id", F.year("invoice_ts").alias("year")).agg(
         F.sum("revenue").alias("spend"), F.count_distinct("invoice").alias("invoices")
     ).select("customer_id", F.col("year").cast("int"), "spend", F.col("invoices").cast("bigint"),
-             (F.col("spend") / F.col("invoices")).alias("mean_ticket"))
+             F.try_divide("spend", "invoices").alias("mean_ticket"))

@@ -12,6 +12,7 @@ import hashlib
 import random
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +29,6 @@ from rebuy.sources.reports import run_id, write_report
 from rebuy.sources.tables import read_lines, read_trials
 
 POSITIVE_WEIGHT = 1.220485824793041
-SEARCH_BUDGET_S = 600
 BASELINES = [("logistic", M.LOGISTIC), ("random_forest", M.RANDOM_FOREST),
              ("boosted", M.BOOSTED), ("leaf_boosted", M.LEAF_BOOSTED)]
 
@@ -262,7 +262,10 @@ def _trial_row(study, t: TU.Trial):
 def _load_history(spark, path: str) -> list:
     try:
         rows = spark.read.schema(TRIAL_SCHEMA).parquet(path).collect()
-    except Exception:
+    except AnalysisException as error:
+        # No trial was stored yet. Anything else must not restart the search.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     out = []
     for r in sorted(rows, key=lambda r: r["number"]):
@@ -278,7 +281,7 @@ def _study_dir(spark: SparkSession, data_dir: str, study: str) -> str:
 
 
 def run_search(spark: SparkSession, data_dir: str, study: str = "repurchase", n_trials: int = 100, k: int = 5,
-               time_budget_s: float | None = None, trials_dir: str | None = None) -> DataFrame:
+               trials_dir: str | None = None) -> DataFrame:
     """Adaptive cross-family search; every finished trial is appended to the
     study's trial table, and a rerun resumes from it."""
     path = trials_dir or _study_dir(spark, data_dir, study)
@@ -288,17 +291,16 @@ def run_search(spark: SparkSession, data_dir: str, study: str = "repurchase", n_
     def append(t: TU.Trial):
         spark.createDataFrame([_trial_row(study, t)], TRIAL_SCHEMA).write.mode("append").parquet(path)
 
-    TU.adaptive_search(train, FT.FEATURES_30, n_trials=n_trials, k=k, history=history,
-                       time_budget_s=time_budget_s, on_trial=append)
+    TU.adaptive_search(train, FT.FEATURES_30, n_trials=n_trials, k=k, history=history, on_trial=append)
     return spark.read.schema(TRIAL_SCHEMA).parquet(path)
 
 
 def adaptive_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100-trial, five-fold adaptive search; returns the study's trials.
 
-    Starts no new batch of trials after ten minutes per call, and resumes from
-    the stored trials on the next call."""
-    return run_search(spark, data_dir, time_budget_s=SEARCH_BUDGET_S)
+    Runs until all trials are done, which takes hours; a stopped search resumes from
+    its stored trials on the next call."""
+    return run_search(spark, data_dir)
 
 
 def repurchase_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +308,7 @@ def repurchase_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per model with its hold-out AUC, and writes the search
     results as a JSON report."""
-    trials = run_search(spark, data_dir, time_budget_s=SEARCH_BUDGET_S)
+    trials = run_search(spark, data_dir)
     best = TU.best_trial(_load_history(spark, _study_dir(spark, data_dir, "repurchase")))
     features = labelled_customers(spark, data_dir, True)
     train, test = _with_split(features, _split_of(features))

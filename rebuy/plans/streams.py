@@ -7,9 +7,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from rebuy.session import shared_dir
+from rebuy.sources.tables import table_path
 from rebuy.streaming import lines as SL
 
-LINES_FILE = "invoice_lines.parquet"
+LINES = "invoice_lines"
 
 
 def _root(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -21,7 +22,7 @@ def streaming_valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the arriving lines; return every valid line with revenue (the
     quarantine is written beside it)."""
     root = _root(spark, "valid_lines", data_dir)
-    stream = SL.line_stream(spark, data_dir, LINES_FILE)
+    stream = SL.line_stream(spark, table_path(data_dir, LINES))
     SL.start_validation(stream, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return SL.valid_output(spark, f"{root}/out")
 
@@ -29,6 +30,6 @@ def streaming_valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, lines and invoices of valid lines, kept up to date as lines arrive."""
     root = _root(spark, "monthly_revenue", data_dir)
-    stream = SL.line_stream(spark, data_dir, LINES_FILE)
+    stream = SL.line_stream(spark, table_path(data_dir, LINES))
     SL.start_monthly_revenue(stream, f"{root}/state", f"{root}/checkpoint").awaitTermination()
     return SL.monthly_revenue_view(spark, f"{root}/state")

@@ -33,6 +33,8 @@ HEADER_FIELDS = {
 }
 LETTERS = "abcdefghi"
 EXCEL_EPOCH = "1899-12-30 00:00:00"
+# Serial day number of 9999-12-31.
+LAST_SERIAL = 2_958_465
 
 INTEGER_TEXT = r"^[+-]?[0-9]+(\.0)?$"
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -68,20 +70,17 @@ def _cell(field: str) -> F.Column:
 
 
 def _serial_ts(text: F.Column) -> F.Column:
-    seconds = F.round(text.cast("double") * F.lit(86400.0)).cast("bigint")
+    # Null for days after 9999, which no workbook can hold.
+    days = text.cast("double")
+    seconds = F.when(days < LAST_SERIAL + 1, F.round(days * F.lit(86400.0)).cast("bigint"))
     return F.timestamp_add("SECOND", seconds, F.lit(EXCEL_EPOCH).cast("timestamp_ntz"))
 
 
-def parse_rows(sheet_rows: DataFrame, max_sheets: int = 100_000) -> DataFrame:
+def parse_rows(sheet_rows: DataFrame) -> DataFrame:
     """Every data row (row_num > 1) with its parsed fields and `reason`, the
     first rule it breaks (null when it parses)."""
     letters = header_letters(sheet_rows)
-    n_sheets = letters.limit(max_sheets + 1).count()
-    if n_sheets > max_sheets:
-        raise ValueError(f"more than {max_sheets} sheets")
-    # One row per sheet, counted above.
-    data = sheet_rows.where(F.col("row_num") > 1).join(
-        F.broadcast(letters), on=["workbook", "sheet"], how="left")
+    data = sheet_rows.where(F.col("row_num") > 1).join(letters, on=["workbook", "sheet"], how="left")
     raw = {field: _cell(field) for field in HEADER_FIELDS.values()}
     invoice = raw["invoice"]
     quantity = raw["quantity"]
