@@ -16,8 +16,6 @@ from rebuy.operators.quantiles import exact_quantiles
 from rebuy.operators.ranking import running_totals
 
 MODEL = "model"
-DECILE_FRACTIONS = [i / 10 for i in range(11)]
-CALIBRATION_EDGES = [k / 10 for k in range(1, 10)]
 
 
 def score_steps(scored: DataFrame, by: str = MODEL) -> DataFrame:
@@ -191,14 +189,17 @@ def decile_extremes(deciles: DataFrame, by: str = MODEL) -> DataFrame:
     return base.join(gains, on=by, how="left").select(by, "top_decile_pct", "bottom_decile_pct", "base_pct")
 
 
-def campaign_segments(deciles: DataFrame, bands: DataFrame, max_bands: int = 1000, by: str = MODEL) -> DataFrame:
-    """Segment of each scored customer: the band whose inclusive decile range holds its decile."""
+def campaign_segments(deciles: DataFrame, bands: DataFrame, max_bands: int = 1000, by: str = MODEL,
+                      details: tuple[str, ...] = ()) -> DataFrame:
+    """Segment of each scored customer: the band whose inclusive decile range holds its decile.
+    `details` names further columns to take from the band."""
     n_bands = bands.limit(max_bands + 1).count()
     if n_bands > max_bands:
         raise ValueError(f"more than {max_bands} campaign bands")
-    b = F.broadcast(bands.select("segment", "low_decile", "high_decile"))
+    b = F.broadcast(bands.select("segment", "low_decile", "high_decile", *details))
     cond = (deciles["decile"] >= b["low_decile"]) & (deciles["decile"] <= b["high_decile"])
-    return deciles.join(b, on=cond, how="left").select(by, "customer_id", "p", "y", "decile", "segment")
+    return deciles.join(b, on=cond, how="left").select(by, "customer_id", "p", "y", "decile", "segment",
+                                                     *details)
 
 
 def segment_summary(segments: DataFrame, by: str = MODEL) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuy.operators import clean as C
+from rebuy.operators import cohorts
 from rebuy.operators import evaluate as E
 from rebuy.operators import features as FT
 from rebuy.operators import labels as L
@@ -165,3 +166,13 @@ def fixed_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, AP and Brier of two fixed-formula scores over all labelled customers."""
     features = FT.customer_features(C.clean_lines(read_lines(spark, data_dir)), enrich=False)
     return E.fixed_score_evaluation(features)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention and revenue of each month's new customers in every later month."""
+    return cohorts.cohort_retention(C.clean_lines(read_lines(spark, data_dir)))
+
+
+def rfm_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly movement of the recency, frequency and monetary distributions."""
+    return cohorts.rfm_drift(C.clean_lines(read_lines(spark, data_dir)))

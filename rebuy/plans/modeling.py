@@ -8,9 +8,11 @@ replay the line-level pipeline and fits read a short lineage.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import random
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -136,14 +138,13 @@ def baseline_model_comparison(spark: SparkSession, data_dir: str, report_dir: st
     return metrics
 
 
-def _tuned_settings(spark: SparkSession, data_dir: str, from_trials: bool) -> tuple[str, dict]:
-    if not from_trials:
-        return "boosted", dict(M.TUNED_BOOSTED)
-    best = TR.best_trials(read_trials(spark, data_dir)).orderBy(F.col("value").desc(), F.col("study")).limit(1).collect()
+def saved_settings(trials: DataFrame) -> tuple[str, dict, list[str]]:
+    """Family and settings of the best stored trial of all studies, and the names of its
+    settings that the learner lacks. Without a completed trial: the tuned winner's."""
+    best = TR.best_trials(trials).orderBy(F.col("value").desc(), F.col("study")).limit(1).collect()
     if not best:
-        return "boosted", dict(M.TUNED_BOOSTED)
-    family, settings, _ = TU.settings_from_trial(best[0]["family"], best[0]["params"])
-    return family, settings
+        return "boosted", dict(M.TUNED_BOOSTED), []
+    return TU.settings_from_trial(best[0]["family"], best[0]["params"])
 
 
 def refit_best_model(spark: SparkSession, data_dir: str, from_trials: bool = False):
@@ -151,7 +152,9 @@ def refit_best_model(spark: SparkSession, data_dir: str, from_trials: bool = Fal
     of the 30-feature table. By default the saved winner's settings."""
     features = labelled_customers(spark, data_dir, True)
     train, test = _with_split(features, _split_of(features))
-    family, settings = _tuned_settings(spark, data_dir, from_trials)
+    family, settings = "boosted", dict(M.TUNED_BOOSTED)
+    if from_trials:
+        family, settings, _ = saved_settings(read_trials(spark, data_dir))
     return M.fit(train, FT.FEATURES_30, family, settings), train, test
 
 
@@ -253,7 +256,6 @@ TRIAL_SCHEMA = T.StructType([
 
 
 def _trial_row(study, t: TU.Trial):
-    import datetime as dt
     params = [{"name": "model", "value": t.family}] + [{"name": k, "value": v} for k, v in t.settings.items()]
     return (study, t.number, t.state, t.value, t.family, params, dt.datetime.fromtimestamp(t.started),
             dt.datetime.fromtimestamp(t.finished) if t.finished else None)
@@ -357,3 +359,35 @@ def final_model_report(spark: SparkSession, data_dir: str, report_dir: str | Non
     for name, df in sections.items():
         df.write.json(f"{path}/{name}")
     return metrics
+
+
+# Cutoffs at which the tuned model is tested.
+TEST_CUTOFFS = (dt.datetime(2010, 12, 11), dt.datetime(2011, 3, 11), dt.datetime(2011, 6, 9))
+
+
+def rolling_cutoff_validation(spark: SparkSession, data_dir: str, cutoffs=TEST_CUTOFFS,
+                              settings: dict = M.TUNED_BOOSTED) -> DataFrame:
+    """Metrics of the tuned model at several cutoffs, each time trained on the customers
+    labelled one label window earlier."""
+    checkpoint_root(spark)
+    clean = C.clean_lines(read_lines(spark, data_dir))
+
+    def evaluate(cutoff: dt.datetime) -> tuple[DataFrame, tuple]:
+        test_window = C.Horizon(cutoff)
+        train_window = C.Horizon(cutoff - dt.timedelta(days=test_window.horizon_days))
+        train = FT.customer_features(clean, train_window).checkpoint()
+        test = FT.customer_features(clean, test_window).checkpoint()
+        model = M.fit(train, FT.FEATURES_30, "boosted", settings)
+        name = cutoff.isoformat()
+        scores = M.score(model, test, FT.FEATURES_30, name).checkpoint()
+        return scores, (name, cutoff, train_window.cutoff, train.count())
+
+    with ThreadPoolExecutor(max_workers=len(cutoffs)) as pool:
+        parts = list(pool.map(evaluate, cutoffs))
+    scored = reduce(DataFrame.unionByName, [scores for scores, _ in parts])
+    tests = spark.createDataFrame([row for _, row in parts], "model string, cutoff timestamp_ntz, "
+                                  "train_cutoff timestamp_ntz, train_customers bigint")
+    return tests.join(E.compare_models(scored), on="model").select(
+        "cutoff", "train_cutoff", "train_customers", "customers",
+        (F.col("positives") / F.col("customers")).alias("repurchase_rate"),
+        "auc", F.col("ap").alias("average_precision"), "brier")

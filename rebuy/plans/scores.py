@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rebuy.operators import calibrate
 from rebuy.operators import evaluate as E
 from rebuy.operators import trials as TR
+from rebuy.operators.features import FEATURES_30
 from rebuy.session import shared_dir
 from rebuy.sources.reports import write_report
 from rebuy.sources.tables import read_bands, read_scores, read_trials
@@ -96,3 +98,15 @@ def best_params_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running best value, trial and family after each trial."""
     return TR.search_progress(read_trials(spark, data_dir))
+
+
+def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrated repurchase probability of every score, per model."""
+    return calibrate.isotonic_calibration(read_scores(spark, data_dir))
+
+
+def search_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Result report of each search, written as JSON and read back."""
+    report = TR.search_report(read_trials(spark, data_dir), FEATURES_30, BASELINE_AUC)
+    run = write_report(report, report_dir or shared_dir(spark, "reports/searches"))
+    return spark.read.schema(TR.REPORT_SCHEMA).json(run)

@@ -1,8 +1,8 @@
 """Lookup of jobs by name across the job modules (test helper)."""
 
-from rebuy.plans import ingest, lines, modeling, profiles, scores, streams
+from rebuy.plans import campaigns, ingest, lines, modeling, profiles, scores, streams
 
-MODULES = (ingest, lines, modeling, profiles, scores, streams)
+MODULES = (campaigns, ingest, lines, modeling, profiles, scores, streams)
 
 
 def job(name):
