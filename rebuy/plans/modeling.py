@@ -213,7 +213,7 @@ RANDOM_GRID = {
 }
 
 
-def random_search_trials(train: DataFrame, columns, n: int = 12, k: int = 3, seed: int = 42, parallelism: int = 4):
+def random_search_trials(train: DataFrame, columns, n: int = 12, k: int = 3, seed: int = 42, parallelism: int = 12):
     rnd = random.Random(seed)
     seen, settings = set(), []
     while len(settings) < n:

@@ -1,13 +1,16 @@
 """Calibration over several ranges, offers on a hand-made basket table, and validation over time."""
 
+import datetime as dt
+import json
 import os
 
 import pytest
 
 from compare import assert_same_rows, duck_rows
 from rebuy.operators.offers import cross_sell_offers
-from rebuy.plans import lines, modeling, scores
+from rebuy.plans import campaigns, lines, modeling, scores
 from rebuy.plans.oracles import reference_sql
+from rebuy.sources.tables import TRIAL_COLUMNS
 
 
 def test_calibration_does_not_depend_on_ranges(spark):
@@ -40,3 +43,26 @@ def test_validation_trains_one_window_earlier(spark):
     assert rows[-1]["customers"] == lines.repurchase_labels(spark, data_dir).count()
     assert all(r["auc"] > 0.6 and 0 < r["repurchase_rate"] < 1 for r in rows)
     assert rows[-1]["brier"] == pytest.approx(0.2, abs=0.1)
+
+
+def test_campaign_list_covers_every_customer(spark, tmp_path):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    for table in ("invoice_lines", "campaign_bands"):
+        os.symlink(f"{source}/{table}.parquet", tmp_path / f"{table}.parquet")
+    # A search made up for the test; its penalty has no counterpart in the learner.
+    params = [("model", "xgb"), ("xgb_n_est", "10"), ("xgb_depth", "3"), ("xgb_alpha", "0.5")]
+    start = dt.datetime(2011, 1, 1)
+    spark.createDataFrame([("made_up", 0, "COMPLETE", 0.8, "xgb", params, start, start)],
+                          ", ".join(f"{n} {t}" for n, t in TRIAL_COLUMNS)).write.parquet(
+        str(tmp_path / "search_trials.parquet"))
+    rows = campaigns.next_campaign_list(spark, str(tmp_path), report_dir=str(tmp_path / "report")).collect()
+    customers = {r["customer_id"] for r in lines.clean_lines(spark, source).select("customer_id").distinct().collect()}
+    assert len(rows) == len(customers) and {r["customer_id"] for r in rows} == customers
+    assert all(0 <= r["p"] <= 1 and (r["segment"] is None) == (r["action"] is None) for r in rows)
+
+    def mean_p(chosen):
+        scores = [r["p"] for r in rows if chosen(r["recency"])]
+        return sum(scores) / len(scores)
+    assert mean_p(lambda days: days <= 30) > mean_p(lambda days: days > 180)
+    report = [json.loads(line) for f in (tmp_path / "report").glob("run=*/part-*") for line in f.open()]
+    assert report[0]["not_applied"] == ["xgb_alpha"]

@@ -43,7 +43,7 @@ def test_tree_importance_ranks_recency(planted):
     assert sum(v for _, v in ranked) == pytest.approx(1.0)
 
 
-def test_stacking_uses_out_of_fold_rows(planted):
+def test_stacking_uses_out_of_fold_rows(planted, monkeypatch):
     split = S.stratified_split(planted)
     train_ids = split.where(~F.col("is_test"))
     folds = S.stratified_folds(train_ids, k=3)
@@ -51,7 +51,27 @@ def test_stacking_uses_out_of_fold_rows(planted):
     test = planted.join(split.where(F.col("is_test")).select("customer_id"), "customer_id")
     bases = [("boosted", {"n_estimators": "5", "max_depth": "2"}),
              ("random_forest", {"n_estimators": "10", "max_depth": "4"})]
+    real_fit, real_score, fitted, own_rows = M.fit, M.score, {}, []
+
+    def ids(df):
+        return {r["customer_id"] for r in df.select("customer_id").collect()}
+
+    def fit(rows, columns, *args):
+        model = real_fit(rows, columns, *args)
+        if columns == FEATURES_12:
+            fitted[model.uid] = ids(rows)
+        return model
+
+    def score(model, rows, *args):
+        if model.uid in fitted:
+            own_rows.append(fitted[model.uid] & ids(rows))
+        return real_score(model, rows, *args)
+
+    monkeypatch.setattr(M, "fit", fit)
+    monkeypatch.setattr(M, "score", score)
     scored = TU.stacked_scores(train, test, FEATURES_12, k=3, bases=bases, meta_iter=100)
+    # Two bases, each scoring three folds and the test rows, never what it learnt from.
+    assert own_rows == [set()] * 8
     assert scored.count() == test.count()
     assert E.roc_auc(scored.withColumn("model", F.lit("s"))).collect()[0]["auc"] > 0.7
 
