@@ -16,7 +16,7 @@ def reference_sql(name: str) -> str:
     """The reference SQL text for the job `name`, with the texts it refers to."""
     block = SQL_DIR / "blocks" / f"{name}.sql"
     text = (block if block.exists() else SQL_DIR / f"{name}.sql").read_text()
-    return re.sub(r"\{(\w+)\}", lambda m: reference_sql(m[1]), text)
+    return re.sub(r"\{([a-z]\w*)\}", lambda m: reference_sql(m[1]), text)
 
 
 def available() -> list[str]:
