@@ -3,11 +3,12 @@
 Row 1 of every (workbook, sheet) names the columns; fields are matched by
 header name, so sheets with different column orders load alike. Each data row
 either parses into a typed line or is quarantined with the first rule it
-breaks. The stored lines table is Parquet partitioned by workbook and invoice
-month, written once per workbook: every run writes the pending workbooks under
-a new attempt folder and then records them in a commit log; readers only see
-committed (workbook, attempt) pairs, so a stopped run leaves nothing visible
-and a rerun ingests exactly the workbooks that are not yet committed.
+breaks. The stored lines table is Parquet partitioned by invoice month: every run
+writes the lines of all pending workbooks under a new attempt folder and then
+records the workbooks in a commit log; readers only see committed (workbook,
+attempt) pairs, so a stopped run leaves nothing visible and a rerun ingests
+exactly the workbooks that are not yet committed. Workbooks are matched by joins,
+so their number is not limited by the Spark driver's memory.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rebuy.sources.tables import LINE_NAMES
+from rebuy.sources.tables import LINE_COLUMNS, LINE_NAMES
 
 # Header names of the eight invoice-line fields, and the column each becomes.
 HEADER_FIELDS = {
@@ -129,6 +130,12 @@ def sheet_rejects(sheet_rows: DataFrame) -> DataFrame:
     return parse_rows(sheet_rows).where(F.col("reason").isNotNull()).select(*LINE_KEYS, "reason")
 
 
+LINES_SCHEMA = ("workbook string, sheet string, row_num bigint, "
+                + ", ".join(f"{name} {kind}" for name, kind in LINE_COLUMNS))
+REJECTS_SCHEMA = "workbook string, sheet string, row_num bigint, reason string"
+COMMITS_SCHEMA = "workbook string, attempt string, committed_at timestamp_ntz, generation bigint"
+
+
 class LineStore:
     """The stored lines table under `root`: lines/, rejects/ and a commit log."""
 
@@ -148,79 +155,63 @@ class LineStore:
     def commits_path(self) -> str:
         return f"{self.root}/commits"
 
-    def _exists(self, path: str) -> bool:
+    def _stored(self, path: str, schema: str) -> DataFrame:
+        """What is stored under a path; no rows if nothing is there yet."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+        if not p.getFileSystem(conf).exists(p):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
 
     def commits(self) -> DataFrame:
         """Latest committed attempt per workbook."""
-        schema = "workbook string, attempt string, committed_at timestamp_ntz, generation bigint"
-        if not self._exists(self.commits_path):
-            return self.spark.createDataFrame([], schema)
-        log = self.spark.read.schema(schema).parquet(self.commits_path)
+        log = self._stored(self.commits_path, COMMITS_SCHEMA)
         latest = Window.partitionBy("workbook").orderBy(F.col("generation").desc(), F.col("committed_at").desc())
         return log.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r")
 
-    def committed_workbooks(self) -> set:
-        return {r["workbook"] for r in self.commits().select("workbook").collect()}
-
-    def _generation(self) -> int:
-        if not self._exists(self.commits_path):
-            return 0
-        row = self.commits().agg(F.max("generation")).collect()[0][0]
-        return int(row or 0)
+    def missing(self, sheet_rows: DataFrame) -> DataFrame:
+        """The workbooks that are not stored yet, one row each."""
+        return sheet_rows.select("workbook").distinct().join(self.commits(), on="workbook", how="left_anti")
 
-    def ingest(self, sheet_rows: DataFrame, refresh: bool = False) -> list[str]:
+    def ingest(self, sheet_rows: DataFrame, refresh: bool = False) -> DataFrame:
         """Ingest every workbook not yet committed (all of them when `refresh`);
         returns the workbooks ingested by this call."""
-        workbooks = {r["workbook"] for r in sheet_rows.select("workbook").distinct().collect()}
-        pending = sorted(workbooks if refresh else workbooks - self.committed_workbooks())
-        if not pending:
-            return []
+        pending = (sheet_rows.select("workbook").distinct() if refresh else self.missing(sheet_rows)).checkpoint()
+        if pending.isEmpty():
+            return pending
         attempt = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-        rows = sheet_rows.where(F.col("workbook").isin(pending))
-        parsed = parse_rows(rows)
-        lines = parsed.where(F.col("reason").isNull()).select(*LINE_KEYS, *LINE_NAMES) \
-            .withColumn("invoice_month", F.date_format("invoice_ts", "yyyy-MM"))
-        lines.write.partitionBy("workbook", "invoice_month").parquet(f"{self.lines_path}/attempt={attempt}")
-        parsed.where(F.col("reason").isNotNull()).select(*LINE_KEYS, "reason") \
-            .write.partitionBy("workbook").parquet(f"{self.rejects_path}/attempt={attempt}")
-        generation = self._generation() + 1
+        parsed = parse_rows(sheet_rows.join(pending, on="workbook", how="left_semi"))
+        # Rows are brought together by month, and large months split, so that a month gets
+        # a few full files and not one from every task.
+        (parsed.where(F.col("reason").isNull()).select(*LINE_KEYS, *LINE_NAMES)
+         .withColumn("invoice_month", F.date_format("invoice_ts", "yyyy-MM")).hint("rebalance", "invoice_month")
+         .write.partitionBy("invoice_month").parquet(f"{self.lines_path}/attempt={attempt}"))
+        (parsed.where(F.col("reason").isNotNull()).select(*LINE_KEYS, "reason")
+         .write.parquet(f"{self.rejects_path}/attempt={attempt}"))
+        generation = (self.commits().agg(F.max("generation")).first()[0] or 0) + 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        log = self.spark.createDataFrame([(wb, attempt, now, generation) for wb in pending],
-                                         "workbook string, attempt string, committed_at timestamp_ntz, generation bigint")
-        log.coalesce(1).write.mode("append").parquet(self.commits_path)
+        (pending.select("workbook", F.lit(attempt).alias("attempt"),
+                        F.lit(now.isoformat(" ")).cast("timestamp_ntz").alias("committed_at"),
+                        F.lit(generation).cast("bigint").alias("generation"))
+         .write.mode("append").parquet(self.commits_path))
         return pending
 
     def _committed(self, path: str, schema: str) -> DataFrame:
-        commits = self.commits().select("workbook", "attempt")
-        if not self._exists(path):
-            return self.spark.createDataFrame([], schema)
-        stored = self.spark.read.option("basePath", path).parquet(path)
-        # The commit log has one row per workbook.
-        return stored.join(F.broadcast(commits), on=["workbook", "attempt"], how="inner")
+        stored = self._stored(path, f"{schema}, attempt string")
+        return stored.join(self.commits().select("workbook", "attempt"), on=["workbook", "attempt"], how="left_semi")
 
     def lines(self) -> DataFrame:
         """Committed typed lines, keyed by workbook, sheet and row."""
-        stored = self._committed(self.lines_path, "workbook string")
-        if "sheet" not in stored.columns:
-            return self.spark.createDataFrame([], ", ".join(
-                ["workbook string", "sheet string", "row_num bigint", "invoice string", "stock_code string",
-                 "description string", "quantity bigint", "invoice_ts timestamp_ntz", "price double",
-                 "customer_id bigint", "country string"]))
-        return stored.select(*LINE_KEYS, *LINE_NAMES)
+        return self._committed(self.lines_path, LINES_SCHEMA).select(*LINE_KEYS, *LINE_NAMES)
 
     def rejects(self) -> DataFrame:
-        stored = self._committed(self.rejects_path, "workbook string")
-        if "sheet" not in stored.columns:
-            return self.spark.createDataFrame([], "workbook string, sheet string, row_num bigint, reason string")
-        return stored.select(*LINE_KEYS, "reason")
+        """Rows of committed workbooks that did not parse, with their reason."""
+        return self._committed(self.rejects_path, REJECTS_SCHEMA).select(*LINE_KEYS, "reason")
 
     def is_complete(self, sheet_rows: DataFrame) -> bool:
-        workbooks = {r["workbook"] for r in sheet_rows.select("workbook").distinct().collect()}
-        return workbooks <= self.committed_workbooks()
+        """Whether every workbook is stored."""
+        return self.missing(sheet_rows).isEmpty()
 
 
 def line_cache(spark: SparkSession, sheet_rows: DataFrame, store_root: str, refresh: bool = False) -> DataFrame:

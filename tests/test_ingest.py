@@ -16,9 +16,9 @@ def sheets(spark, small_dir):
 
 def test_rerun_neither_loses_nor_repeats(spark, sheets, tmp_path):
     store = W.LineStore(spark, str(tmp_path / "store"))
-    assert store.ingest(sheets) == ["store_export_00000.xlsx"]
+    assert [r.workbook for r in store.ingest(sheets).collect()] == ["store_export_00000.xlsx"]
     first = store.lines().count()
-    assert store.ingest(sheets) == []
+    assert store.ingest(sheets).collect() == []
     assert store.lines().count() == first
     data_rows = sheets.where(F.col("row_num") > 1).count()
     assert first + store.rejects().count() == data_rows
@@ -32,12 +32,25 @@ def test_refresh_replaces(spark, sheets, tmp_path):
     assert store.lines().count() == n
 
 
+def test_a_second_workbook_is_added_alone(spark, sheets, tmp_path):
+    store = W.LineStore(spark, str(tmp_path / "store"))
+    store.ingest(sheets)
+    n = store.lines().count()
+    # The same sheets under another name, made up for the test.
+    both = sheets.unionByName(sheets.withColumn("workbook", F.lit("second.xlsx")))
+    assert not store.is_complete(both)
+    assert [r.workbook for r in store.ingest(both).collect()] == ["second.xlsx"]
+    assert store.is_complete(both)
+    assert {r.workbook: r["count"] for r in store.lines().groupBy("workbook").count().collect()} == {
+        "store_export_00000.xlsx": n, "second.xlsx": n}
+
+
 def test_uncommitted_attempt_is_invisible(spark, sheets, tmp_path):
     root = str(tmp_path / "store")
     store = W.LineStore(spark, root)
     # A run that stopped after writing lines but before its commit record.
     W.typed_lines(sheets).withColumn("invoice_month", F.date_format("invoice_ts", "yyyy-MM")) \
-        .write.partitionBy("workbook", "invoice_month").parquet(os.path.join(root, "lines", "attempt=stopped"))
+        .write.partitionBy("invoice_month").parquet(os.path.join(root, "lines", "attempt=stopped"))
     assert store.lines().count() == 0
     assert not store.is_complete(sheets)
     lines = W.line_cache(spark, sheets, root)
