@@ -9,31 +9,40 @@ small per-bucket totals table provides the offsets of all earlier buckets.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def running_totals(df: DataFrame, partition_by: list[str], order_by: list[str], sums: list[str],
-                   descending: bool = False, buckets: int = 64, accuracy: int = 10000,
+                   descending: bool = False, buckets: int = 1024, accuracy: int = 10000,
                    prefix: str = "cum_") -> DataFrame:
     """Add `<prefix><col>` running sums (inclusive of the row) for each column in
     `sums`, and `position` (0-based), within each `partition_by` group in the
     order of `order_by` (ascending unless `descending`).
 
     The first order column must be numeric; rows equal on it share a bucket, and
-    the remaining order columns break ties within the bucket.
+    the remaining order columns break ties within the bucket. A task holds about one of
+    `buckets` equal parts of a group, so raise their number with the rows of the largest.
     """
     key = order_by[0]
     fractions = [i / buckets for i in range(1, buckets)]
+    # A sketch depends on the order in which parts arrive. Its edges are stored, so that rows
+    # and totals below use the same ones. One row per group.
     edges = df.groupBy(*partition_by).agg(
-        F.percentile_approx(F.col(key).cast("double"), fractions, accuracy).alias("_edges"))
-    # One row per group; AQE broadcasts it once its real size is known.
-    bucket = F.size(F.filter(F.col("_edges"), lambda e: e < F.col(key).cast("double")))
+        F.percentile_approx(F.col(key).cast("double"), fractions, accuracy).alias("_edges")).checkpoint()
+    # Every so many edges one is looked at first, then only those up to the next.
+    stride = math.isqrt(buckets)
+    edges = edges.withColumn("_coarse", F.filter("_edges", lambda e, i: (i + 1) % stride == 0))
+    below = lambda array: F.size(F.filter(array, lambda e: e < F.col(key).cast("double")))
+    start = below(F.col("_coarse")) * stride
+    bucket = start + below(F.slice("_edges", start + 1, F.lit(stride - 1)))
     if descending:
         bucket = F.lit(buckets - 1) - bucket
     on = partition_by if partition_by else None
     tagged = (df.join(edges, on=on, how="inner") if on else df.crossJoin(F.broadcast(edges))) \
-        .withColumn("_bucket", bucket.cast("int")).drop("_edges")
+        .withColumn("_bucket", bucket.cast("int")).drop("_edges", "_coarse")
 
     totals = tagged.groupBy(*partition_by, "_bucket").agg(
         F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(f"_tot_{c}") for c in sums])
@@ -60,7 +69,7 @@ def hash_unit(seed: int, key: str) -> F.Column:
     return (F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52))
 
 
-def hash_rank(df: DataFrame, partition_by: list[str], key: str, seed: int, buckets: int = 64) -> DataFrame:
+def hash_rank(df: DataFrame, partition_by: list[str], key: str, seed: int, buckets: int = 1024) -> DataFrame:
     """Add `hash_pos`: the 0-based position of each row within its partition when
     rows are shuffled by a seeded hash of `key` (ties broken by the key)."""
     ranked = running_totals(df.withColumn("_u", hash_unit(seed, key)), partition_by, ["_u", key], [],
