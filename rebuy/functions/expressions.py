@@ -57,8 +57,3 @@ def whole_days(start: Column, end: Column) -> Column:
 def micros_between(start: Column, end: Column) -> Column:
     """Exact elapsed microseconds between two timestamps."""
     return F.timestamp_diff("MICROSECOND", start, end)
-
-
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator, null when the denominator is zero or null."""
-    return F.try_divide(numerator, denominator)

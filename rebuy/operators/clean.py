@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from rebuy.functions.expressions import SERVICE_CODES, LETTERS_ONLY, as_datetime, is_cancel, is_service, ntz
 from rebuy.operators.quantiles import approx_quantiles, exact_quantiles
-from rebuy.sources.tables import LINE_NAMES
 
 DEFAULT_QUANTILE = 0.995
 
@@ -106,12 +105,6 @@ def clean_lines(lines: DataFrame, q: float = DEFAULT_QUANTILE, cap: float | None
     return trim_outliers(revenue, cap)
 
 
-def clean_lines_with_cap(lines: DataFrame, q: float = DEFAULT_QUANTILE) -> tuple[DataFrame, float | None]:
-    revenue = revenue_lines(lines)
-    cap = revenue_cap(revenue, q)
-    return trim_outliers(revenue, cap), cap
-
-
 def history(lines: DataFrame, window: Horizon = DEFAULT_WINDOW) -> DataFrame:
     """Lines strictly before the cutoff."""
     return lines.where(F.col("invoice_ts") < ntz(window.cutoff))
@@ -130,7 +123,3 @@ def split_at_cutoff(lines: DataFrame, window: Horizon = DEFAULT_WINDOW) -> DataF
         "window", F.when(ts < ntz(window.cutoff), F.lit("history"))
         .when(ts >= ntz(window.cutoff), F.lit("label")))
     return tagged.where(F.col("window").isNotNull())
-
-
-def raw_columns(df: DataFrame) -> DataFrame:
-    return df.select(*LINE_NAMES)

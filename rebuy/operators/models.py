@@ -30,9 +30,12 @@ TUNED_BOOSTED = {"n_estimators": "607", "max_depth": "3", "learning_rate": "0.00
                  "subsample": "0.9661482947292881", "colsample_bytree": "0.4918544004808804",
                  "min_child_weight": "19", "scale_pos_weight": "1.220485824793041"}
 
-IGNORED = {"model"}
-UNSUPPORTED = {"reg_alpha", "reg_lambda", "min_samples_split", "gamma_l1", "lgbm_alpha", "lgbm_lambda",
-               "xgb_alpha", "xgb_lambda", "rf_min_split"}
+# Settings that each family takes. Others have no equivalent in MLlib.
+BOOSTED_SETTINGS = {"n_estimators", "num_leaves", "max_depth", "learning_rate", "subsample", "colsample_bytree",
+                    "min_child_samples", "min_child_weight"}
+SETTINGS = {"logistic": {"C", "max_iter"},
+            "random_forest": {"n_estimators", "max_depth", "max_features", "min_samples_leaf"},
+            "boosted": BOOSTED_SETTINGS, "leaf_boosted": BOOSTED_SETTINGS}
 
 
 def assemble(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -54,8 +57,10 @@ def _positive_weight(settings: dict) -> float | None:
 def build_estimator(family: str, settings: dict, n_features: int, n_train: int, seed: int = 42,
                     weight_col: str | None = None):
     """An MLlib estimator for a model family and its settings."""
-    s = {k: v for k, v in settings.items() if k not in IGNORED and v is not None}
-    bad = set(s) & UNSUPPORTED
+    if family not in SETTINGS:
+        raise ValueError(f"unknown model family {family!r}")
+    s = {k: v for k, v in settings.items() if k != "model" and v is not None}
+    bad = set(s) - SETTINGS[family]
     if bad:
         raise ValueError(f"settings without an MLlib equivalent: {sorted(bad)}")
     common = dict(featuresCol=VECTOR, labelCol=LABEL, seed=seed)
@@ -72,21 +77,19 @@ def build_estimator(family: str, settings: dict, n_features: int, n_train: int,
                                       minInstancesPerNode=int(s.get("min_samples_leaf", 1)),
                                       featureSubsetStrategy=strategy,
                                       **({"weightCol": weight_col} if weight_col else {}), **common)
-    if family in ("boosted", "leaf_boosted"):
-        if "num_leaves" in s:
-            depth = max(1, int(math.floor(math.log2(int(s["num_leaves"])))))
-            if "max_depth" in s and int(s["max_depth"]) > 0:
-                depth = min(depth, int(s["max_depth"]))
-        else:
-            depth = int(s.get("max_depth", 5))
-        min_rows = int(float(s.get("min_child_samples", s.get("min_child_weight", 1))))
-        return GBTClassifier(maxIter=int(s.get("n_estimators", 100)), maxDepth=min(depth, 30),
-                             stepSize=float(s.get("learning_rate", 0.1)),
-                             subsamplingRate=float(s.get("subsample", 1.0)),
-                             featureSubsetStrategy=_subset(float(s.get("colsample_bytree", 1.0)), n_features),
-                             minInstancesPerNode=max(1, min_rows),
-                             **({"weightCol": weight_col} if weight_col else {}), **common)
-    raise ValueError(f"unknown model family {family!r}")
+    if "num_leaves" in s:
+        depth = max(1, int(math.floor(math.log2(int(s["num_leaves"])))))
+        if "max_depth" in s and int(s["max_depth"]) > 0:
+            depth = min(depth, int(s["max_depth"]))
+    else:
+        depth = int(s.get("max_depth", 5))
+    min_rows = int(float(s.get("min_child_samples", s.get("min_child_weight", 1))))
+    return GBTClassifier(maxIter=int(s.get("n_estimators", 100)), maxDepth=min(depth, 30),
+                         stepSize=float(s.get("learning_rate", 0.1)),
+                         subsamplingRate=float(s.get("subsample", 1.0)),
+                         featureSubsetStrategy=_subset(float(s.get("colsample_bytree", 1.0)), n_features),
+                         minInstancesPerNode=max(1, min_rows),
+                         **({"weightCol": weight_col} if weight_col else {}), **common)
 
 
 def fit(train: DataFrame, columns: list[str], family: str, settings: dict, seed: int = 42,

@@ -166,8 +166,8 @@ def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repurchase probability of every labelled customer from the refitted winner."""
-    model, _, _ = refit_best_model(spark, data_dir)
-    return M.score(model, labelled_customers(spark, data_dir, True), FT.FEATURES_30)
+    model, train, test = refit_best_model(spark, data_dir)
+    return M.score(model, train.unionByName(test), FT.FEATURES_30)
 
 
 def importance_table(spark: SparkSession, model, columns: list[str], k: int = 15) -> DataFrame:

@@ -83,9 +83,10 @@ def test_settings_from_trial_maps_names():
     assert family == "leaf_boosted" and settings == {"n_estimators": "10"} and dropped == ["lgbm_alpha"]
 
 
-def test_unsupported_setting_is_rejected():
-    with pytest.raises(ValueError):
-        M.build_estimator("boosted", {"reg_alpha": "1"}, 12, 100)
+@pytest.mark.parametrize("name", ["reg_alpha", "gamma", "max_features"])
+def test_unsupported_setting_is_rejected(name):
+    with pytest.raises(ValueError, match=name):
+        M.build_estimator("boosted", {name: "1"}, 12, 100)
 
 
 def test_refit_repeats_under_other_partitioning(planted):
