@@ -44,8 +44,8 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256,
     """Formatted windows of each conversation.
 
     `turns` has conv_id, turn, role and text; other columns are ignored. Rows are taken
-    by turn number, nulls first; rows with equal numbers follow by role and text, and
-    repeated rows stay. Null roles and texts count as empty. A conversation's system turn
+    by turn number, nulls first; rows with equal numbers follow by role, tokens and text,
+    and repeated rows stay. Null roles and texts count as empty. A conversation's system turn
     is its first turn, if that has `system_role`.
 
     Returns conv_id, part (from 1), text, loss_spans (array of start and end in code
