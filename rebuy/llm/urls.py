@@ -2,8 +2,9 @@
 
 Known URLs (decided by rules) teach the filter which parts of a site are bad. Each host's
 paths form a tree. Variable segments become wildcards, and so do branches whose share of
-bad URLs does not differ from their siblings'. A template whose smoothed share of bad URLs
-is high is rejected with everything that fits it.
+bad URLs does not differ from their siblings'. Branches of which nothing is known join
+them. A template whose smoothed share of bad URLs is high is rejected with everything that
+fits it.
 """
 
 from __future__ import annotations
@@ -54,20 +55,23 @@ def path_templates(urls: DataFrame, z: float = 2.0) -> DataFrame:
 
     `urls` has host, shape, bad and good, one row a shape. A segment keeps its name in the
     template only if its branch has a share of bad URLs that differs from that of the
-    other branches by `z` standard errors, or if only the other branches have known URLs.
+    other branches by `z` standard errors. A branch without known URLs keeps its name only
+    beside a single branch that has some: one branch does not show that all are alike.
     """
     counts = [F.sum(c).alias(c) for c in ("bad", "good")]
     nodes = urls.select("host", "shape", "bad", "good", F.posexplode_outer("shape").alias("level", "segment"))
     nodes = nodes.withColumn("parent", F.when(F.col("level") > 0, F.array_join(F.slice("shape", 1, F.col("level")), "/"))
                              .otherwise(""))
     branches = nodes.groupBy("host", "parent", "level", "segment").agg(*counts)
-    whole = branches.groupBy("host", "parent", "level").agg(F.sum("bad").alias("all_bad"), F.sum("good").alias("all_good"))
+    whole = (branches.groupBy("host", "parent", "level")
+             .agg(F.sum("bad").alias("all_bad"), F.sum("good").alias("all_good"),
+                  F.count_if(F.col("bad") + F.col("good") > 0).alias("known_branches")))
     known, rest = F.col("bad") + F.col("good"), F.col("all_bad") + F.col("all_good") - F.col("bad") - F.col("good")
     pooled = F.try_divide(F.col("all_bad"), known + rest)
     gap = F.abs(F.try_divide("bad", known) - F.try_divide(F.col("all_bad") - F.col("bad"), rest))
     error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), known) + F.try_divide(F.lit(1.0), rest)))
     named = (branches.join(whole, ["host", "parent", "level"])
-             .withColumn("named", F.coalesce(gap > z * error, (known == 0) & (rest > 0)))
+             .withColumn("named", F.coalesce(gap > z * error, (known == 0) & (F.col("known_branches") == 1)))
              .select("host", "parent", "segment", "named"))
     part = F.struct("level", F.when(F.col("named"), F.col("segment")).otherwise("*").alias("part"))
     return (nodes.where("level is not null").join(named, ["host", "parent", "segment"])

@@ -26,3 +26,15 @@ def test_templates_spread_what_is_known(spark):
     found = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
     assert {(r.path.rsplit("/", 1)[1], r.verdict) for r in found} == {("ads", "block"), ("blog", "allow")}
     assert {r.template for r in found} == {"/*/*/ads", "/*/*/blog"}
+
+
+def test_words_without_known_pages_are_judged_by_their_siblings(spark):
+    words = [a + b + "o" for a in "ghijklmnop" for b in "qrstuvwxyz"]
+    urls = [f"http://h.org/shop/{w}" for w in words] + [f"http://h.org/help/{w}" for w in words[:20]]
+    urls += [f"http://mixed.org/{w}/{i}" for w in ("ads", "blog", "news") for i in range(20)]
+    rules = [(f"h.org/shop/{w}", "block") for w in words[::2]] + [("mixed.org/ads/", "block"), ("mixed.org/blog/", "allow")]
+    found = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    # One known branch says nothing of another, nor do branches that differ.
+    assert {(r.host, r.path.split("/")[1], r.verdict) for r in found} == {
+        ("h.org", "shop", "block"), ("h.org", "help", "allow"),
+        ("mixed.org", "ads", "block"), ("mixed.org", "blog", "allow"), ("mixed.org", "news", "allow")}
