@@ -24,13 +24,16 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-# Strings long enough to be keys. A mix of kinds of characters sets them apart from words.
+# Strings long enough to be keys.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# Case that goes up within a word, or digits beside letters: more than words joined by signs.
 MIXED = re.compile(r"[a-z][A-Z]|[A-Za-z][0-9]|[0-9][A-Za-z]")
 # Digests (MD5, SHA-1, SHA-256, SHA-512) and UUIDs name things and open nothing.
 KNOWN = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|(sha\d+[-_=/])?([0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{128})")
 # Identifiers: words, capitalised or not, and numbers, joined by signs or case.
 IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]{3,}|[A-Z]{3,}|[0-9]{1,4}|[-_/=+])+")
+# Groups of letters long enough to tell words from random letters.
+GROUP = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{3,}")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MARK = "[SECRET]"
 
@@ -49,6 +52,13 @@ def encoding(ranks: dict[bytes, int]):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def has_words(text: str, tokens, most_chars: float) -> bool:
+    """Whether the groups of letters take few tokens, as words do in either case; true without any."""
+    groups = GROUP.findall(text)
+    used = sum(min(len(tokens(g)), len(tokens(" " + g.lower()))) for g in groups)
+    return sum(map(len, groups)) >= most_chars * used
+
+
 def find_spans(text: str, tokens, most_chars: float) -> list[tuple[int, int, str]]:
     """Start, order of kind and end of all secrets in a text, in order."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
@@ -58,12 +68,13 @@ def find_spans(text: str, tokens, most_chars: float) -> list[tuple[int, int, str
     reach = list(accumulate((e for _, e in taken), max))
     for m in CANDIDATE.finditer(text):
         word = m[0]
-        if not MIXED.search(word) or KNOWN.fullmatch(word) or IDENTIFIER.fullmatch(word):
+        if KNOWN.fullmatch(word):
             continue
         earlier = bisect_left(taken, (m.end(), 0))
         if earlier and reach[earlier - 1] > m.start():
             continue
-        if len(word) < most_chars * len(tokens(word)):
+        named = not MIXED.search(word) or IDENTIFIER.fullmatch(word)
+        if len(word) < most_chars * len(tokens(word)) and not (named and has_words(word, tokens, most_chars)):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
@@ -74,7 +85,7 @@ def secret_spans(text: Column, ranks: dict[bytes, int], most_chars: float = 2.2)
     Kinds: `assign` (a value of 12 or more characters given to a name such as password),
     `access` (access key ids), `hex` (16 or more hexadecimal digits) and `random` (strings of
     16 or more characters with less than `most_chars` characters a token, apart from the
-    others, digests, UUIDs and identifiers). Null and empty texts have none.
+    others, digests, UUIDs, numbers and identifiers made of words). Null and empty texts have none.
     """
     from pyspark.sql import SparkSession
 
