@@ -13,7 +13,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -95,36 +95,61 @@ def near_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFram
             .select(F.explode(join("group")).alias("link")).select("link.*").distinct())
 
 
-def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
-                   most_bits: int = MOST_BITS) -> DataFrame:
-    """`key`, fingerprint (long) and component_id of each row: the smallest key among the
-    texts that links of at most `most_bits` differing bits reach.
-
-    Equal fingerprints are one node, so a large group of copies adds no links. Texts without
-    words share fingerprint 0 and are linked like others. Repeated rows stay.
-    """
+def fingerprint_of(text: Column, shingle: int = 3) -> Column:
+    """SimHash fingerprint of whole texts as a long."""
 
     @arrow_udf("bigint")
     def fingerprint(texts: pa.Array) -> pa.Array:
         found = np.fromiter((simhash(t.as_py(), shingle) for t in texts), np.uint64, len(texts))
         return pa.array(found.view(np.int64))
 
-    marked = docs.select(key, fingerprint(F.col(text)).alias("fingerprint")).checkpoint()
+    return fingerprint(text)
+
+
+def _led_groups(docs: DataFrame, key: str, text: str, shingle: int = 3, most_bits: int = MOST_BITS) -> DataFrame:
+    """The columns of `simhash_groups`, and leads: whether the row is the one that stands for
+    its group, by the smallest key and then the smallest fingerprint. Repeated rows all lead."""
+    marked = docs.select(key, fingerprint_of(F.col(text), shingle).alias("fingerprint")).checkpoint()
     nodes = marked.groupBy("fingerprint").agg(F.min(key).alias("first")).checkpoint()
     groups = connected_components(near_fingerprints(nodes.select("fingerprint"), most_bits))
     rooted = (nodes.join(groups, nodes["fingerprint"] == groups["node"], "left")
               .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")))
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(firsts, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    head = F.min(F.struct(F.isnull("first"), "first", "fingerprint"))["fingerprint"]
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"), head.alias("head"))
+    named = rooted.join(firsts, "root").select("fingerprint", "component_id", "head")
+    leads = F.col(key).eqNullSafe(F.col("component_id")) & (F.col("fingerprint") == F.col("head"))
+    return marked.join(named, "fingerprint").select(key, "fingerprint", "component_id", leads.alias("leads"))
+
+
+def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
+                   most_bits: int = MOST_BITS) -> DataFrame:
+    """`key`, fingerprint (long) and component_id of each row: the smallest key among the
+    texts that links of at most `most_bits` differing bits reach.
+
+    Equal fingerprints are one node, so a large group of copies adds no links. Texts without
+    words share fingerprint 0 and are linked like others. Repeated rows stay.
+    """
+    return _led_groups(docs, key, text, shingle, most_bits).select(key, "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each group of near copies: the one with the smallest key. Rows that
-    repeat that key stay."""
-    groups = simhash_groups(docs.select(key, text), key, text)
-    copies = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(copies, key, "left_anti").select(docs.columns)
+    """One row of each group of near copies: the one with the smallest key. Different texts
+    may share a key; each counts in its own group."""
+    groups = _led_groups(docs.select(key, text), key, text)
+    # Keys of a single row that stays need no second look, and most keys are such.
+    others = (groups.groupBy(F.col(key).alias("other_key"))
+              .agg(F.count("*").alias("n"), F.count_if("leads").alias("n_leading"))
+              .where("n > 1 or n_leading = 0").checkpoint())
+    same = docs[key].eqNullSafe(F.col("other_key"))
+    single = docs.join(others, same, "left_anti")
+    shared = others.where("n_leading > 0")
+    if shared.isEmpty():
+        return single
+    leading = groups.where("leads").select(F.col(key).alias("lead_key"), F.col("fingerprint").alias("lead_print")).distinct()
+    again = docs.join(shared, same, "left_semi").withColumn("own_print", fingerprint_of(F.col(text)))
+    is_leading = F.col(key).eqNullSafe(F.col("lead_key")) & (F.col("own_print") == F.col("lead_print"))
+    again = again.join(leading, is_leading, "left_semi").dropDuplicates([key, "own_print"])
+    return single.unionByName(again.drop("own_print"))
 
 
 def document_groups(spark, data_dir: str) -> DataFrame:

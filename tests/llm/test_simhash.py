@@ -67,5 +67,12 @@ def test_groups_of_odd_rows(spark):
     found = sorted((r.doc_id, r.component_id) for r in simhash_groups(docs).collect())
     assert found == [(1, 1), (2, 1), (3, 3), (5, 3), (9, 9), (9, 9)]
     kept = drop_near_copies(docs)
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 9, 9] and kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 9] and kept.columns == docs.columns
     assert simhash_groups(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_each_group_where_texts_share_a_key(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    rows = [(1, one), (5, one), (5, two), (7, two), (8, three), (8, three), (None, one), (None, "only here")]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, one), (5, two), (8, three), (None, "only here")]))
