@@ -45,8 +45,8 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256,
 
     `turns` has conv_id, turn, role and text; other columns are ignored. Rows are taken
     by turn number, nulls first; rows with equal numbers follow by role, tokens and text,
-    and repeated rows stay. Null roles and texts count as empty. A conversation's system turn
-    is its first turn, if that has `system_role`.
+    and repeated rows stay. Null roles and texts count as empty; turns without conv_id are one
+    conversation. A conversation's system turn is its first turn, if that has `system_role`.
 
     Returns conv_id, part (from 1), text, loss_spans (array of start and end in code
     points, end exclusive), repeated_turns (leading turns repeated from earlier windows)
@@ -54,7 +54,8 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256,
     it gets a window of its own, uncut.
     """
     rows = turns.select(
-        "conv_id", F.col("turn").cast("long").alias("turn"),
+        # Within a struct, nulls are equal in joins too.
+        F.struct("conv_id").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"), escaped(F.col("text")).alias("body"),
     )
     rows = (rows.withColumn("n", (tokens(F.col("body")) + TURN_OVERHEAD).cast("long"))
@@ -108,7 +109,7 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256,
     shift = F.coalesce(F.length(lead), F.lit(0))
     spans = F.filter(F.transform("turns", lambda x: x["span"]), lambda x: x.isNotNull())
     return joined.join(system, "conv_id", "left").select(
-        "conv_id", "part",
+        "conv_id.conv_id", "part",
         F.concat(F.coalesce(lead, F.lit("")),
                  F.array_join(F.transform("turns", lambda x: x["piece"]), "")).alias("text"),
         F.transform(spans, lambda x: F.struct((x["start"] + shift).alias("start"),

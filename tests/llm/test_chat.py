@@ -52,3 +52,10 @@ def test_digests_are_of_what_was_said(spark):
 
 def test_empty_table(spark):
     assert chat_windows(spark.createDataFrame([], KIND)).count() == 0
+
+
+def test_turns_without_a_conversation_are_one(spark):
+    rows = [(None, 0, "system", "s", None)] + [(None, i, "user", "u" * 200, None) for i in range(1, 9)] + [(1, 0, "user", "x", None)]
+    windows = said(spark, rows, budget=200, history=60)
+    assert [tuple(t) for w in windows if w.conv_id is None for t in w.turns] == [(r[2], r[3]) for r in rows[:-1]]
+    assert all(w.text.startswith("<|turn|>system<|text|>s") for w in windows if w.conv_id is None)
