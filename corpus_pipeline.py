@@ -19,7 +19,7 @@ from rebuy.session import shared_dir
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without text in any language that the labelled documents teach."""
+    """Drops documents without text in the letters of the languages that the labelled documents teach."""
     return keep_identified(docs, fit_languages(docs, read_pieces()))
 
 

@@ -47,13 +47,21 @@ class PieceModel:
     """Piece probabilities by language, with the vocabulary as a table of steps.
 
     `step[state, letter]` is the next state, 0 if no piece goes on so; `piece[state]` is the
-    piece that ends there: 0 for none, 1 for a letter that the vocabulary lacks."""
+    piece that ends there: 0 for none, 1 for a letter that the vocabulary lacks. `seen` marks
+    the letters of the words learnt from, whether or not the vocabulary has them."""
 
     languages: list[str]
     letter: np.ndarray
     step: np.ndarray
     piece: np.ndarray
     chance: np.ndarray
+    seen: np.ndarray
+
+    def unseen(self, words: list[str]) -> np.ndarray:
+        """By how many letters each word has more unseen than seen ones."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        code = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        return np.add.reduceat(np.where(self.seen[code], -1, 1), np.cumsum(lengths) - lengths)
 
     def _groups(self, words: list[str]):
         """Positions of words of equal length, with their letters as numbers."""
@@ -135,7 +143,9 @@ def fit_pieces(counts: dict[str, dict[str, int]], pieces: list[str], rounds: int
     ending = np.zeros(len(step), np.int32)
     ending[list(ends)] = list(ends.values())
     chance = np.full((len(pieces) + 2, len(languages)), 1 / max(1, len(pieces)))
-    model = PieceModel(languages, number, step, ending, chance)
+    seen = np.zeros(0x110000, bool)
+    seen[[ord(c) for c in used]] = True
+    model = PieceModel(languages, number, step, ending, chance, seen)
     for _ in range(rounds if words and languages else 0):
         chance[:2] = [[0.0], [STRANGE]]
         uses = model.expected(words, weight)[2:] + 0.01
@@ -176,8 +186,9 @@ def fit_languages(docs: DataFrame, pieces: list[str], key: str = "doc_id", text:
 
 def language_of(text: Column, model: PieceModel) -> Column:
     """Struct of lang and score (its probability among the known languages, which count as
-    equally likely before) for whole texts. Texts without letters, and null, have lang `und`
-    and score 0; so has every text if the model knows no language."""
+    equally likely before) for whole texts. Null, texts without letters and texts most of whose
+    letters no learnt language has get lang `und` and score 0; so does every text if the model
+    knows no language. A new language in the letters of learnt ones is taken for one of them."""
     # Each task gets the model once, not with every batch.
     shared = text_model(model)
 
@@ -185,19 +196,20 @@ def language_of(text: Column, model: PieceModel) -> Column:
     def identify(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         numbers: dict[str, int] = defaultdict(count().__next__)
-        known = np.zeros((0, len(model.languages)))
+        known, unseen = np.zeros((0, len(model.languages))), np.zeros(0, np.int64)
         for batch in texts:
             langs, scores = [], []
             for start in range(0, len(batch), SLICE):
                 if len(numbers) > REMEMBERED:
-                    numbers, known = defaultdict(count().__next__), known[:0]
+                    numbers, known, unseen = defaultdict(count().__next__), known[:0], unseen[:0]
                 uses = [np.fromiter(map(numbers.__getitem__, LETTERS.findall((t.as_py() or "").lower())), np.int32)
                         for t in batch.slice(start, SLICE)]
                 new = list(islice(numbers, len(known), None))
                 if model.languages and new:
                     known = np.concatenate([known, model.score(new)])
+                    unseen = np.concatenate([unseen, model.unseen(new)])
                 for use in uses:
-                    if not use.size or not model.languages:
+                    if not use.size or not model.languages or unseen[use].sum() > 0:
                         langs.append(UNKNOWN)
                         scores.append(0.0)
                         continue
@@ -229,7 +241,8 @@ def document_languages(spark, data_dir: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
-    """The rows whose text is in a language that the model knows; all rows if it knows none."""
+    """The rows whose text is mostly in letters of the languages that the model knows; all rows
+    if it knows none."""
     if not model.languages:
         return docs
     return docs.where(language_of(F.col(text), model)["lang"] != UNKNOWN)

@@ -49,3 +49,13 @@ def test_nothing_to_learn_from(spark):
     model = fit_languages(docs, read_pieces())
     assert docs.select(language_of(F.col("text"), model)["lang"]).first()[0] == "und"
     assert keep_identified(docs, model).count() == 1
+
+
+def test_texts_in_other_letters_are_left_out(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
+    model = fit_languages(docs, read_pieces())
+    # Made-up texts: other scripts alone, and a few foreign words in a clean text.
+    odd = spark.createDataFrame([(-1, "это другой язык"), (-2, "ένα κείμενο και the"), (-3, ONE + " язык")], "doc_id long, text string")
+    kept = keep_identified(docs.drop("lang").unionByName(odd), model)
+    assert kept.count() == docs.count() + 1
+    assert [r.doc_id for r in kept.where("doc_id < 0").collect()] == [-3]
