@@ -51,7 +51,8 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256,
     Returns conv_id, part (from 1), text, loss_spans (array of start and end in code
     points, end exclusive), repeated_turns (leading turns repeated from earlier windows)
     and n_tokens. A window stays within `budget`, but for a single turn that is longer:
-    it gets a window of its own, uncut.
+    it gets a window of its own, uncut. Repeated are the last turns that fit into `history`
+    tokens, or else the last turn alone if the next window has room for it.
     """
     rows = turns.select(
         # Within a struct, nulls are equal in joins too.
@@ -79,11 +80,13 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256,
     chunk = F.floor((F.col("end") - 1) / half)
     placed = placed.withColumn("window", chunk * 2 + F.when(F.col("n") > half, 0).otherwise(1))
     by_window = Window.partitionBy("conv_id").orderBy("window")
-    windows = (placed.groupBy("conv_id", "window").agg(F.max("end").alias("window_end"))
+    windows = (placed.groupBy("conv_id", "window").agg(F.max("end").alias("window_end"), F.sum("n").alias("window_n"))
                .withColumn("part", F.row_number().over(by_window).cast("long"))
-               .withColumn("last", F.lead("window").over(by_window).isNull()))
+               .withColumn("next_n", F.lead("window_n").over(by_window)))
     is_system = (F.col("start") == 0) & (F.col("role") == system_role)
-    again = ~F.col("last") & ~is_system & (F.col("window_end") - F.col("start") <= history)
+    fits = F.col("window_end") - F.col("start") <= history
+    has_room = (F.col("end") == F.col("window_end")) & (F.col("n") + F.col("next_n") + F.col("system_n") <= budget)
+    again = F.col("next_n").isNotNull() & ~is_system & (fits | has_room)
     own = F.struct(F.col("part").alias("part"), F.lit(False).alias("repeated"))
     copied = F.struct((F.col("part") + 1).alias("part"), F.lit(True).alias("repeated"))
     piece = F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(BODY))

@@ -59,3 +59,12 @@ def test_turns_without_a_conversation_are_one(spark):
     windows = said(spark, rows, budget=200, history=60)
     assert [tuple(t) for w in windows if w.conv_id is None for t in w.turns] == [(r[2], r[3]) for r in rows[:-1]]
     assert all(w.text.startswith("<|turn|>system<|text|>s") for w in windows if w.conv_id is None)
+
+
+def test_a_long_question_is_repeated_before_its_answer(spark):
+    rows = [(1, 0, "user", "a" * 320, None), (1, 1, "user", "q" * 320, None), (1, 2, "assistant", "r" * 320, None),
+            (2, 0, "user", "q" * 1000, None), (2, 1, "assistant", "r" * 1000, None)]
+    windows = said(spark, rows, budget=400, history=60)
+    # The second conversation's turns do not fit into one window together.
+    assert [(w.conv_id, w.part, w.repeated_turns, "qqq" in w.text) for w in windows] == [
+        (1, 1, 0, True), (1, 2, 1, True), (2, 1, 0, True), (2, 2, 0, False)]
