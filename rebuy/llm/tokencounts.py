@@ -8,21 +8,46 @@ documents that span blocks.
 
 from __future__ import annotations
 
+from typing import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+# Bytes of token files that one task reads, about.
+TASK_BYTES = 128 << 20
+
+
+def _opened(file: str):
+    """A file of a shared folder or store, open for reading at any place."""
+    if file.startswith("file:"):
+        return fs.LocalFileSystem().open_input_file("/" + file.removeprefix("file:").lstrip("/"))
+    store, place = fs.FileSystem.from_uri(file)
+    return store.open_input_file(place)
+
 
 def read_token_files(spark: SparkSession, path: str, block_bytes: int = 1 << 20) -> DataFrame:
-    """Blocks (file, block, content) of flat token files, which may be up to 2 GB each.
-    `block_bytes` must be a multiple of a token's bytes."""
-    files = spark.read.format("binaryFile").load(path)
+    """Blocks (file, block, content) of flat token files of any size. Each task reads only its
+    own blocks, so all executors must reach the files. `block_bytes` must be a multiple of a
+    token's bytes."""
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length")
     cuts = F.sequence(F.lit(0).cast("long"), F.greatest(F.ceil(F.col("length") / block_bytes) - 1, F.lit(0)).cast("long"))
-    return (files.select(F.col("path").alias("file"), "content", F.explode(cuts).alias("block"))
-            .select("file", "block", F.substring("content", F.col("block").cast("int") * block_bytes + 1,
-                                                 F.lit(block_bytes)).alias("content")))
+    total = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(1, -(-total // TASK_BYTES))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                with _opened(row["file"]) as source:
+                    source.seek(row["block"] * block_bytes)
+                    content = source.read(block_bytes)
+                yield pa.RecordBatch.from_pylist([row | {"content": content}])
+
+    return (files.select("file", F.explode(cuts).alias("block")).repartition(tasks, "file", "block")
+            .mapInArrow(read, "file string, block long, content binary"))
 
 
 def count_tokens(blocks: DataFrame, separator: int, dtype: str = "<u2") -> DataFrame:

@@ -35,3 +35,14 @@ def test_odd_blocks(spark):
     found = sorted((r.start, r.n_tokens, r.closed) for r in count_tokens(blocks, 9, "<u4").collect())
     assert found == [(0, 1, True), (2, 2, True)]
     assert count_tokens(blocks.limit(0), 9).count() == 0
+
+
+def test_files_are_never_loaded_whole(spark, tmp_path):
+    (tmp_path / "a b.bin").write_bytes(np.array([1, 2, 9] * 20, "<u2").tobytes())
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, "16")
+    try:
+        found = count_tokens(read_token_files(spark, str(tmp_path), block_bytes=8), 9).collect()
+    finally:
+        spark.conf.unset(limit)
+    assert sorted((r.start, r.n_tokens) for r in found) == [(3 * i, 2) for i in range(20)]
