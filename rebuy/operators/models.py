@@ -1,20 +1,22 @@
-"""Classifiers on the labelled customer table, as MLlib estimators.
+"""Classifiers on the labelled customer table: MLlib's logistic regression, and tree ensembles.
 
-Each family is described by a name and a settings map (text values, as they are
-stored with search trials), turned into an MLlib estimator here. Settings that
-MLlib has no equivalent for are rejected rather than silently ignored.
+Each family is described by a name and a settings map (text values, as they are stored
+with search trials). Settings that a family does not have are rejected rather than
+silently ignored.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rebuy.operators.trees import Ensemble, Growth, fit_trees
+
 LABEL = "repurchase"
 VECTOR = "_features"
 
@@ -30,12 +32,17 @@ TUNED_BOOSTED = {"n_estimators": "607", "max_depth": "3", "learning_rate": "0.00
                  "subsample": "0.9661482947292881", "colsample_bytree": "0.4918544004808804",
                  "min_child_weight": "19", "scale_pos_weight": "1.220485824793041"}
 
-# Settings that each family takes. Others have no equivalent in MLlib.
+# Settings that each family takes.
 BOOSTED_SETTINGS = {"n_estimators", "num_leaves", "max_depth", "learning_rate", "subsample", "colsample_bytree",
-                    "min_child_samples", "min_child_weight"}
-SETTINGS = {"logistic": {"C", "max_iter"},
-            "random_forest": {"n_estimators", "max_depth", "max_features", "min_samples_leaf"},
+                    "min_child_samples", "min_child_weight", "reg_alpha", "reg_lambda", "gamma", "scale_pos_weight"}
+SETTINGS = {"logistic": {"C", "max_iter", "scale_pos_weight"},
+            "random_forest": {"n_estimators", "max_depth", "max_features", "min_samples_leaf", "min_samples_split",
+                              "scale_pos_weight"},
             "boosted": BOOSTED_SETTINGS, "leaf_boosted": BOOSTED_SETTINGS}
+# What a family assumes where a setting is not given.
+DEFAULTS = {"boosted": {"max_depth": "6", "min_child_weight": "1", "reg_lambda": "1"},
+            "leaf_boosted": {"num_leaves": "31", "min_child_samples": "20", "min_child_weight": "0.001"},
+            "random_forest": {"max_features": "sqrt"}}
 
 
 def assemble(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -44,95 +51,81 @@ def assemble(df: DataFrame, columns: list[str]) -> DataFrame:
         df.withColumns({c: F.col(c).cast("double") for c in columns}))
 
 
-def _subset(fraction: float, n_features: int) -> str:
-    # MLlib samples features per node and rounds fractions up; pass a count.
-    return str(max(1, min(n_features, int(round(fraction * n_features)))))
-
-
-def _positive_weight(settings: dict) -> float | None:
-    w = settings.get("scale_pos_weight")
-    return float(w) if w is not None else None
-
-
-def build_estimator(family: str, settings: dict, n_features: int, n_train: int, seed: int = 42,
-                    weight_col: str | None = None):
-    """An MLlib estimator for a model family and its settings."""
+def checked_settings(family: str, settings: dict) -> dict:
+    """The given settings and the family's defaults; rejects what the family does not have."""
     if family not in SETTINGS:
         raise ValueError(f"unknown model family {family!r}")
-    s = {k: v for k, v in settings.items() if k != "model" and v is not None}
-    bad = set(s) - SETTINGS[family]
-    if bad:
-        raise ValueError(f"settings without an MLlib equivalent: {sorted(bad)}")
-    common = dict(featuresCol=VECTOR, labelCol=LABEL, seed=seed)
-    if family == "logistic":
-        c = float(s.get("C", 1.0))
-        return LogisticRegression(featuresCol=VECTOR, labelCol=LABEL, regParam=1.0 / (c * max(n_train, 1)),
-                                  elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                                  maxIter=int(s.get("max_iter", 2000)), tol=1e-7,
-                                  **({"weightCol": weight_col} if weight_col else {}))
+    given = {k: v for k, v in settings.items() if k != "model" and v is not None}
+    if bad := set(given) - SETTINGS[family]:
+        raise ValueError(f"{family} has no settings {sorted(bad)}")
+    return {**DEFAULTS.get(family, {}), **given}
+
+
+def growth(family: str, settings: dict, n_features: int, seed: int = 42) -> Growth:
+    """How the trees of a family and its settings are grown."""
+    s = checked_settings(family, settings)
+    number = lambda name, default: float(s.get(name, default))
+    depth = int(number("max_depth", 0))
+    common = dict(trees=int(number("n_estimators", 100)), depth=depth if depth > 0 else 10_000, seed=seed,
+                  positive_weight=number("scale_pos_weight", 1))
     if family == "random_forest":
-        mf = s.get("max_features", "sqrt")
-        strategy = mf if mf in ("sqrt", "log2", "all", "onethird") else _subset(float(mf), n_features)
-        return RandomForestClassifier(numTrees=int(s.get("n_estimators", 100)), maxDepth=int(s.get("max_depth", 5)),
-                                      minInstancesPerNode=int(s.get("min_samples_leaf", 1)),
-                                      featureSubsetStrategy=strategy,
-                                      **({"weightCol": weight_col} if weight_col else {}), **common)
-    if "num_leaves" in s:
-        depth = max(1, int(math.floor(math.log2(int(s["num_leaves"])))))
-        if "max_depth" in s and int(s["max_depth"]) > 0:
-            depth = min(depth, int(s["max_depth"]))
-    else:
-        depth = int(s.get("max_depth", 5))
-    min_rows = int(float(s.get("min_child_samples", s.get("min_child_weight", 1))))
-    return GBTClassifier(maxIter=int(s.get("n_estimators", 100)), maxDepth=min(depth, 30),
-                         stepSize=float(s.get("learning_rate", 0.1)),
-                         subsamplingRate=float(s.get("subsample", 1.0)),
-                         featureSubsetStrategy=_subset(float(s.get("colsample_bytree", 1.0)), n_features),
-                         minInstancesPerNode=max(1, min_rows),
-                         **({"weightCol": weight_col} if weight_col else {}), **common)
+        share = {"sqrt": math.sqrt(n_features) / n_features, "log2": math.log2(max(n_features, 2)) / n_features}
+        return Growth(forest=True, columns=share.get(s["max_features"]) or float(s["max_features"]),
+                      least_rows=number("min_samples_leaf", 1), least_split_rows=number("min_samples_split", 2), **common)
+    return Growth(leaves=int(s["num_leaves"]) if "num_leaves" in s else None, rate=number("learning_rate", 0.1),
+                  rows=number("subsample", 1), columns=number("colsample_bytree", 1),
+                  least_rows=number("min_child_samples", 1), least_weight=number("min_child_weight", 0),
+                  l1=number("reg_alpha", 0), l2=number("reg_lambda", 0), least_gain=number("gamma", 0), **common)
 
 
-def fit(train: DataFrame, columns: list[str], family: str, settings: dict, seed: int = 42,
-        rows_per_partition: int = 200_000):
-    """Fit a family on training rows (`columns` + label); applies class weights
-    when the settings carry a positive-class weight."""
-    weight = _positive_weight(settings)
+def _fit_logistic(train: DataFrame, columns: list[str], settings: dict, rows_per_partition: int):
     data = assemble(train, columns)
-    keep = [VECTOR, LABEL, "customer_id"]
-    weight_col = None
-    if weight is not None:
-        weight_col = "_weight"
-        data = data.withColumn(weight_col, F.when(F.col(LABEL) == 1, F.lit(weight)).otherwise(F.lit(1.0)))
-    settings = {k: v for k, v in settings.items() if k != "scale_pos_weight"}
+    weight = {}
+    if "scale_pos_weight" in settings:
+        positive = F.lit(float(settings["scale_pos_weight"]))
+        data, weight = data.withColumn("_weight", F.when(F.col(LABEL) == 1, positive).otherwise(F.lit(1.0))), {"weightCol": "_weight"}
     n_train = data.count()
-    estimator = build_estimator(family, settings, len(columns), n_train, seed, weight_col)
-    # Iterative learners run several jobs per iteration; size the partitions by
-    # rows so that small tables do not pay for many near-empty tasks.
-    parts = max(1, math.ceil(n_train / rows_per_partition))
-    if family == "random_forest":
-        parts = max(parts, train.sparkSession.sparkContext.defaultParallelism)
-    # Hash-partitioning and sorting by customer makes every partition's rows and
-    # their order a function of the data alone, so seeded row and feature
-    # sampling, and hence the fitted model, repeat exactly on every run.
-    data = (data.select(*keep, *([weight_col] if weight_col else []))
-            .repartition(parts, "customer_id").sortWithinPartitions("customer_id").cache())
+    estimator = LogisticRegression(
+        featuresCol=VECTOR, labelCol=LABEL, regParam=1.0 / (float(settings.get("C", 1.0)) * max(n_train, 1)),
+        elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=int(settings.get("max_iter", 2000)),
+        tol=1e-7, **weight)
+    # Hash-partitioning and sorting by customer makes every partition's rows and their order
+    # a function of the data alone, so the fitted model repeats exactly on every run.
+    data = (data.select(VECTOR, LABEL, "customer_id", *weight.values())
+            .repartition(max(1, math.ceil(n_train / rows_per_partition)), "customer_id")
+            .sortWithinPartitions("customer_id").cache())
     try:
         return estimator.fit(data)
     finally:
         data.unpersist()
 
 
+def fit(train: DataFrame, columns: list[str], family: str, settings: dict, seed: int = 42,
+        rows_per_partition: int = 200_000, directions: dict[str, int] | None = None, n_rows: int | None = None):
+    """Fit a family on training rows (`columns` + label).
+
+    `directions` names features by which the score of boosted trees may only rise (1) or fall (-1).
+    `n_rows` is the number of rows, or somewhat more, if the caller knows it."""
+    settings = checked_settings(family, settings)
+    if family == "logistic":
+        return _fit_logistic(train, columns, settings, rows_per_partition)
+    how = growth(family, settings, len(columns), seed)
+    how.directions = {columns.index(name): direction for name, direction in (directions or {}).items()}
+    return fit_trees(train, columns, LABEL, "customer_id", how, rows_per_partition, n_rows)
+
+
 def score(model, df: DataFrame, columns: list[str], name: str | None = None) -> DataFrame:
     """`[model,] customer_id, p, y`: the positive-class probability of each row."""
-    out = model.transform(assemble(df, columns)).select(
-        "customer_id", vector_to_array("probability")[1].alias("p"), F.col(LABEL).cast("int").alias("y"))
+    if isinstance(model, Ensemble):
+        scored, p = df, model.probability([F.col(c) for c in columns])
+    else:
+        scored, p = model.transform(assemble(df, columns)), vector_to_array("probability")[1]
+    out = scored.select("customer_id", p.alias("p"), F.col(LABEL).cast("int").alias("y"))
     if name is not None:
         out = out.select(F.lit(name).alias("model"), "customer_id", "p", "y")
     return out
 
 
-def importances(model, columns: list[str]) -> list[tuple[str, float]]:
-    """Tree split importances per feature, normalised to sum to 1."""
-    values = model.featureImportances.toArray()
-    total = float(sum(values)) or 1.0
-    return [(c, float(v) / total) for c, v in zip(columns, values)]
+def importances(model: Ensemble, columns: list[str]) -> list[tuple[str, float]]:
+    """Split importances per feature, which add up to 1."""
+    return [(c, float(v)) for c, v in zip(columns, model.importances())]

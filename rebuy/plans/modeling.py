@@ -210,6 +210,8 @@ RANDOM_GRID = {
     "subsample": ["0.7", "0.85", "1"],
     "colsample_bytree": ["0.7", "0.85", "1"],
     "min_child_samples": ["10", "20", "50"],
+    "reg_alpha": ["0", "0.1", "1"],
+    "reg_lambda": ["0", "0.1", "1"],
 }
 
 
@@ -222,9 +224,10 @@ def random_search_trials(train: DataFrame, columns, n: int = 12, k: int = 3, see
         if key not in seen:
             seen.add(key)
             settings.append(draw)
+    n_rows = train.count()
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        aucs = list(pool.map(lambda s: TU.mean_auc(TU.cross_validated_auc(train, columns, "leaf_boosted", s, k,
-                                                                           seed, parallelism=k)), settings))
+        aucs = list(pool.map(lambda s: TU.mean_auc(TU.cross_validated_auc(train, columns, "leaf_boosted", s, k, seed,
+                                                                           k, n_rows)), settings))
     return settings, aucs
 
 
@@ -293,15 +296,15 @@ def run_search(spark: SparkSession, data_dir: str, study: str = "repurchase", n_
     def append(t: TU.Trial):
         spark.createDataFrame([_trial_row(study, t)], TRIAL_SCHEMA).write.mode("append").parquet(path)
 
-    TU.adaptive_search(train, FT.FEATURES_30, n_trials=n_trials, k=k, history=history, on_trial=append)
+    TU.adaptive_search(train, FT.FEATURES_30, n_trials=n_trials, k=k, history=history, on_trial=append,
+                       n_rows=train.count())
     return spark.read.schema(TRIAL_SCHEMA).parquet(path)
 
 
 def adaptive_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100-trial, five-fold adaptive search; returns the study's trials.
 
-    Runs until all trials are done, which takes hours; a stopped search resumes from
-    its stored trials on the next call."""
+    A stopped search resumes from its stored trials on the next call."""
     return run_search(spark, data_dir)
 
 
@@ -326,23 +329,28 @@ def repurchase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def _all_holdout_scores(spark: SparkSession, data_dir: str, from_trials: bool = False) -> tuple[DataFrame, M.Ensemble]:
+    """Scores of the baselines and the refitted winner, all fitted side by side, and the winner."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        baselines = pool.submit(baseline_scores, spark, data_dir)
+        model, _, test = refit_best_model(spark, data_dir, from_trials)
+        tuned = M.score(model, test, FT.FEATURES_30, "tuned_boosted")
+        return baselines.result().unionByName(tuned).checkpoint(), model
+
+
 def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out scores of the four baselines (12 features) and the refitted
     winner (30 features) on the shared hold-out: model, customer_id, p, y."""
-    model, _, test = refit_best_model(spark, data_dir)
-    tuned = M.score(model, test, FT.FEATURES_30, "tuned_boosted")
-    return baseline_scores(spark, data_dir).unionByName(tuned)
+    return _all_holdout_scores(spark, data_dir)[0]
 
 
 def final_model_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """Baselines and the tuned winner on one hold-out: metrics, ROC points,
+    """Baselines and the winner of the stored searches on one hold-out: metrics, ROC points,
     calibration, importances, deciles and data quality, written as one JSON report.
     Returns the metrics table."""
     from rebuy.plans.profiles import quality_record
 
-    model, _, test = refit_best_model(spark, data_dir)
-    tuned = M.score(model, test, FT.FEATURES_30, "tuned_boosted")
-    scored = baseline_scores(spark, data_dir).unionByName(tuned).checkpoint()
+    scored, model = _all_holdout_scores(spark, data_dir, from_trials=True)
     metrics = E.compare_models(scored).cache()
     deciles = E.score_deciles(scored)
     sections = {

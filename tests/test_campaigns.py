@@ -49,8 +49,8 @@ def test_campaign_list_covers_every_customer(spark, tmp_path):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     for table in ("invoice_lines", "campaign_bands"):
         os.symlink(f"{source}/{table}.parquet", tmp_path / f"{table}.parquet")
-    # A search made up for the test; its penalty has no counterpart in the learner.
-    params = [("model", "xgb"), ("xgb_n_est", "10"), ("xgb_depth", "3"), ("xgb_alpha", "0.5")]
+    # A search made up for the test; one of its settings has no counterpart in the learner.
+    params = [("model", "xgb"), ("xgb_n_est", "10"), ("xgb_depth", "3"), ("xgb_bins", "99")]
     start = dt.datetime(2011, 1, 1)
     spark.createDataFrame([("made_up", 0, "COMPLETE", 0.8, "xgb", params, start, start)],
                           ", ".join(f"{n} {t}" for n, t in TRIAL_COLUMNS)).write.parquet(
@@ -65,4 +65,4 @@ def test_campaign_list_covers_every_customer(spark, tmp_path):
         return sum(scores) / len(scores)
     assert mean_p(lambda days: days <= 30) > mean_p(lambda days: days > 180)
     report = [json.loads(line) for f in (tmp_path / "report").glob("run=*/part-*") for line in f.open()]
-    assert report[0]["not_applied"] == ["xgb_alpha"]
+    assert report[0]["not_applied"] == ["xgb_bins"]

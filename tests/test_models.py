@@ -52,6 +52,7 @@ def test_stacking_uses_out_of_fold_rows(planted, monkeypatch):
     bases = [("boosted", {"n_estimators": "5", "max_depth": "2"}),
              ("random_forest", {"n_estimators": "10", "max_depth": "4"})]
     real_fit, real_score, fitted, own_rows = M.fit, M.score, {}, []
+    kept = []
 
     def ids(df):
         return {r["customer_id"] for r in df.select("customer_id").collect()}
@@ -59,12 +60,13 @@ def test_stacking_uses_out_of_fold_rows(planted, monkeypatch):
     def fit(rows, columns, *args):
         model = real_fit(rows, columns, *args)
         if columns == FEATURES_12:
-            fitted[model.uid] = ids(rows)
+            fitted[id(model)] = ids(rows)
+            kept.append(model)
         return model
 
     def score(model, rows, *args):
-        if model.uid in fitted:
-            own_rows.append(fitted[model.uid] & ids(rows))
+        if id(model) in fitted:
+            own_rows.append(fitted[id(model)] & ids(rows))
         return real_score(model, rows, *args)
 
     monkeypatch.setattr(M, "fit", fit)
@@ -79,20 +81,28 @@ def test_stacking_uses_out_of_fold_rows(planted, monkeypatch):
 def test_settings_from_trial_maps_names():
     family, settings, dropped = TU.settings_from_trial(
         "lgbm", [{"name": "model", "value": "lgbm"}, {"name": "lgbm_n_est", "value": "10"},
-                 {"name": "lgbm_alpha", "value": "0.1"}])
-    assert family == "leaf_boosted" and settings == {"n_estimators": "10"} and dropped == ["lgbm_alpha"]
+                 {"name": "lgbm_alpha", "value": "0.1"}, {"name": "lgbm_bins", "value": "9"}])
+    assert family == "leaf_boosted" and settings == {"n_estimators": "10", "reg_alpha": "0.1"} and dropped == ["lgbm_bins"]
 
 
-@pytest.mark.parametrize("name", ["reg_alpha", "gamma", "max_features"])
-def test_unsupported_setting_is_rejected(name):
+@pytest.mark.parametrize("name", ["tree_method", "min_samples_split", "max_features"])
+def test_unsupported_setting_is_rejected(planted, name):
     with pytest.raises(ValueError, match=name):
-        M.build_estimator("boosted", {name: "1"}, 12, 100)
+        M.fit(planted, FEATURES_12, "boosted", {name: "1"})
+
+
+def test_penalties_shrink_scores(planted):
+    def spread(**settings):
+        model = M.fit(planted, FEATURES_12, "boosted", {"n_estimators": "5", "max_depth": "3", **settings})
+        return M.score(model, planted, FEATURES_12).agg(F.max("p") - F.min("p")).first()[0]
+    free = spread()
+    assert all(spread(**{name: "20"}) < free for name in ("reg_alpha", "reg_lambda", "gamma"))
 
 
 def test_refit_repeats_under_other_partitioning(planted):
-    settings = {"n_estimators": "8", "max_depth": "3", "subsample": "0.7", "colsample_bytree": "0.5"}
-    a = {r["customer_id"]: r["p"] for r in M.score(M.fit(planted, FEATURES_12, "boosted", settings),
-                                                    planted, FEATURES_12).collect()}
-    b = {r["customer_id"]: r["p"] for r in M.score(M.fit(planted.repartition(7), FEATURES_12, "boosted", settings),
-                                                    planted, FEATURES_12).collect()}
-    assert a == b
+    # Several blocks exchange histograms once a second, hence the few trees.
+    settings = {"n_estimators": "3", "max_depth": "2", "subsample": "0.7", "colsample_bytree": "0.5"}
+    found = [{r["customer_id"]: r["p"] for r in M.score(M.fit(rows, FEATURES_12, "boosted", settings, rows_per_partition=n),
+                                                        planted, FEATURES_12).collect()}
+             for rows, n in ((planted, 10**6), (planted.repartition(7), 10**6), (planted.repartition(7), 200))]
+    assert found[0] == found[1] == found[2]
