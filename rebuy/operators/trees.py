@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import heapq
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -279,6 +280,69 @@ class Ensemble:
 
         return scored(F.array(*[f.cast("double") for f in features]))
 
+    def paths(self) -> dict[str, np.ndarray]:
+        """For each leaf and each feature on its path: the bounds that the feature must lie in (above
+        `low`, up to `high`), and the share of rows that the splits on it let through."""
+        out, feature, cover = [], self.nodes["feature"], self.nodes["cover"]
+        for root in self.roots.tolist():
+            stack = [(root, {})]
+            while stack:
+                node, seen = stack.pop()
+                j = int(feature[node])
+                if j < 0:
+                    out += [(node, f, *bounds) for f, bounds in seen.items()]
+                    continue
+                left, limit = int(self.left[node]), self.nodes["limit"][node]
+                low, high, share = seen.get(j, (-math.inf, math.inf, 1.0))
+                parts = cover[left:left + 2] / cover[left:left + 2].sum()
+                stack.append((left, {**seen, j: (low, min(high, limit), share * parts[0])}))
+                stack.append((left + 1, {**seen, j: (max(low, limit), high, share * parts[1])}))
+        columns = zip(*sorted(out)) if out else [()] * 5
+        return {name: np.array(c) for name, c in zip(("leaf", "feature", "low", "high", "share"), columns)}
+
+    def explained(self) -> tuple[float, Callable[[np.ndarray], np.ndarray]]:
+        """The mean total, and a function that splits what rows' totals differ from it by features.
+
+        The parts are Shapley values; features that are left out follow the training rows'
+        shares at each split. A leaf's value is reached by a product over the features on its
+        path, so a feature's part is an integral over a polynomial, which few points give exactly.
+        """
+        paths, value = self.paths(), self.nodes["value"]
+        leaves, starts = np.unique(paths["leaf"], return_index=True)
+        alone = np.setdiff1d(self.roots[self.nodes["feature"][self.roots] < 0], leaves)
+        mean = float(value[alone].sum())
+        if not len(leaves):
+            return mean, lambda rows: np.zeros((len(rows), self.n_features))
+        leaf = np.repeat(np.arange(len(leaves)), np.diff(starts, append=len(paths["leaf"])))
+        mean += float((value[leaves] * np.multiply.reduceat(paths["share"], starts)).sum())
+        points, weights = np.polynomial.legendre.leggauss((np.bincount(leaf).max() + 1) // 2)
+        to_feature = np.eye(self.n_features)[paths["feature"]]
+
+        def parts(rows: np.ndarray) -> np.ndarray:
+            out = np.zeros((len(rows), self.n_features))
+            for at in range(0, len(rows), 100):
+                x = rows[at:at + 100, paths["feature"]]
+                met = ~(x <= paths["low"]) & ((x <= paths["high"]) | (paths["high"] == math.inf))
+                change = met - paths["share"]
+                for point, weight in zip((points + 1) / 2, weights / 2):
+                    reached = paths["share"] + point * change
+                    whole = np.multiply.reduceat(reached, starts, axis=1) * value[leaves]
+                    out[at:at + 100] += weight * (change / reached * whole[:, leaf]) @ to_feature
+            return out
+
+        return mean, parts
+
+    def contributions(self, features: list[Column]) -> tuple[float, Column]:
+        """The mean total, and an array of what each feature adds to it."""
+        mean, parts = self.explained()
+
+        @arrow_udf("array<double>")
+        def contributed(rows: pa.Array) -> pa.Array:
+            found = parts(rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), self.n_features))
+            return pa.array(list(found), pa.list_(pa.float64()))
+
+        return mean, contributed(F.array(*[f.cast("double") for f in features]))
+
     def importances(self) -> np.ndarray:
         """Gain of the splits on each feature, adding up to 1."""
         inner = self.nodes["feature"] >= 0

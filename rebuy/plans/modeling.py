@@ -170,6 +170,39 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.score(model, train.unionByName(test), FT.FEATURES_30)
 
 
+# A longer absence never raises a score, and more purchases never lower it.
+DIRECTIONS = {"recency": -1, "frequency": 1}
+
+
+def monotonic_model(spark: SparkSession, data_dir: str, settings: dict = M.TUNED_BOOSTED) -> DataFrame:
+    """Hold-out scores of the tuned model when it must follow DIRECTIONS, also for the same
+    customers after 90 more days of absence and after five more purchases."""
+    features = labelled_customers(spark, data_dir, True)
+    train, test = _with_split(features, _split_of(features))
+    model = M.fit(train, FT.FEATURES_30, "boosted", settings, directions=DIRECTIONS)
+
+    def p(**more: int):
+        return model.probability([F.col(c) + more.get(c, 0) for c in FT.FEATURES_30])
+
+    return test.select(F.lit("monotonic").alias("model"), "customer_id", p().alias("p"), p(recency=90).alias("p_absent"),
+                       p(frequency=5).alias("p_frequent"), F.col("repurchase").cast("int").alias("y"))
+
+
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to the log odds of every customer's score, largest first."""
+    model, train, test = refit_best_model(spark, data_dir)
+    columns = [F.col(c) for c in FT.FEATURES_30]
+    base, parts = model.contributions(columns)
+    scored = train.unionByName(test).select(
+        "customer_id", F.array(*[c.cast("double") for c in columns]).alias("given"), parts.alias("parts"),
+        model.probability(columns).alias("p"))
+    ranked = F.array_sort(F.transform("parts", lambda c, i: F.struct((-F.abs(c)).alias("size"), i.alias("at"), c.alias("part"))))
+    names = F.array(*[F.lit(c) for c in FT.FEATURES_30])
+    return scored.select("customer_id", "given", "p", F.posexplode(ranked).alias("nth", "x")).select(
+        "customer_id", names[F.col("x.at")].alias("feature"), F.col("given")[F.col("x.at")].alias("value"),
+        F.col("x.part").alias("contribution"), (F.col("nth") + 1).cast("int").alias("rank"), F.lit(base).alias("base"), "p")
+
+
 def importance_table(spark: SparkSession, model, columns: list[str], k: int = 15) -> DataFrame:
     rows = M.importances(model, columns)
     df = spark.createDataFrame([(i, c, v) for i, (c, v) in enumerate(rows)], "ord int, feature string, importance double")

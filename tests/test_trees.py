@@ -1,6 +1,7 @@
 """Tree ensembles against plain growth by the same rules, over blocks, and under directions."""
 
 import random
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -94,6 +95,31 @@ def test_directions_hold_for_any_values(rows):
         assert change[0].min() < 0 and change[1].min() >= -1e-12 and change[1].max() > 0
 
 
+def test_contributions_are_shapley_values(rows):
+    """Against the average over all orders in which the features can become known."""
+    model = fit_trees(rows, ["a", "b", "c"], "y", "id", Growth(trees=6, depth=4))
+    feature, limit, cover = (model.nodes[n] for n in ("feature", "limit", "cover"))
+
+    def expected(x, known, node):
+        if feature[node] < 0:
+            return model.nodes["value"][node]
+        left = model.left[node]
+        sides = [expected(x, known, left), expected(x, known, left + 1)]
+        if feature[node] in known:
+            return sides[not x[feature[node]] <= limit[node]]
+        return np.average(sides, weights=cover[left:left + 2])
+
+    base, parts = model.explained()
+    x = np.array([[3, 30, 0.2], [30, 3, 0.9], [20, 20, np.nan]])
+    orders = list(permutations(range(3)))
+    for row, found in zip(x, parts(x)):
+        total = lambda known: sum(expected(row, known, root) for root in model.roots)
+        for j in range(3):
+            steps = [total(o[:o.index(j) + 1]) - total(o[:o.index(j)]) for o in orders]
+            assert found[j] == pytest.approx(np.mean(steps))
+        assert base + found.sum() == pytest.approx(model.total(row[None])[0])
+
+
 def test_odd_tables(spark, rows):
     one = rows.where("y = 1")
     assert fit_trees(one, ["a"], "y", "id", Growth(trees=3)).total(np.array([[1.0]]))[0] > 3
