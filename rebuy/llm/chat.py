@@ -52,7 +52,7 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256,
     points, end exclusive), repeated_turns (leading turns repeated from earlier windows)
     and n_tokens. A window stays within `budget`, but for a single turn that is longer:
     it gets a window of its own, uncut. Repeated are the last turns that fit into `history`
-    tokens, or else the last turn alone if the next window has room for it.
+    tokens, or else the last turn alone, as far as the next window has room for them.
     """
     rows = turns.select(
         # Within a struct, nulls are equal in joins too.
@@ -85,8 +85,8 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256,
                .withColumn("next_n", F.lead("window_n").over(by_window)))
     is_system = (F.col("start") == 0) & (F.col("role") == system_role)
     fits = F.col("window_end") - F.col("start") <= history
-    has_room = (F.col("end") == F.col("window_end")) & (F.col("n") + F.col("next_n") + F.col("system_n") <= budget)
-    again = F.col("next_n").isNotNull() & ~is_system & (fits | has_room)
+    has_room = F.col("window_end") - F.col("start") + F.col("next_n") + F.col("system_n") <= budget
+    again = F.col("next_n").isNotNull() & ~is_system & has_room & (fits | (F.col("end") == F.col("window_end")))
     own = F.struct(F.col("part").alias("part"), F.lit(False).alias("repeated"))
     copied = F.struct((F.col("part") + 1).alias("part"), F.lit(True).alias("repeated"))
     piece = F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(BODY))

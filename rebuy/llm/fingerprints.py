@@ -2,7 +2,7 @@
 
 Every shingle is hashed once. The hash picks one of 256 bins and, within it, a value of which
 the smallest stays. Empty bins borrow from others by a fixed order of probes, the same for all
-texts. Of each bin four bits are stored, so two fingerprints agree in a sixteenth of their bins
+texts, and mix what they borrow with their own number. Of each bin four bits are stored, so two fingerprints agree in a sixteenth of their bins
 by chance; `likeness` takes that out again.
 """
 
@@ -43,14 +43,18 @@ def fingerprint(text: str | None, shingle: int = 5) -> bytes:
     hashes = np.sort(shingle_hashes(words, shingle))
     bins = (hashes >> np.uint64(56)).astype(np.int64)
     first = np.flatnonzero(np.diff(bins, prepend=-1))
-    low = np.zeros(BINS, np.uint8)
+    least = np.zeros(BINS, np.uint64)
     full = np.zeros(BINS, bool)
-    low[bins[first]] = (hashes[first] & np.uint64(2**BITS - 1)).astype(np.uint8)
+    least[bins[first]] = hashes[first]
     full[bins[first]] = True
     empty = np.flatnonzero(~full)
     if empty.size:
         probes = PROBES[empty]
-        low[empty] = low[probes[np.arange(empty.size), full[probes].argmax(1)]]
+        lent = least[probes[np.arange(empty.size), full[probes].argmax(1)]]
+        # Each borrower takes bits of its own, or texts with few shingles would differ in few bits.
+        mixed = (lent ^ empty.astype(np.uint64) * SPREAD) * MIX
+        least[empty] = (mixed ^ (mixed >> np.uint64(29))) * SPREAD >> np.uint64(60)
+    low = (least & np.uint64(2**BITS - 1)).astype(np.uint8)
     return (low[::2] << BITS | low[1::2]).tobytes()
 
 

@@ -20,14 +20,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-# A run of letters; longer ones are scored in stretches of this many letters.
-LETTERS = re.compile(r"[^\W\d_]{1,24}")
+LETTERS = re.compile(r"[^\W\d_]+")
+# Languages are learnt from stretches of at most this many letters; texts are scored by whole runs.
+LEARNT_LETTERS = 24
 START = "▁"
 UNKNOWN = "und"
 # Probability of a letter that the vocabulary lacks, the same in every language.
 STRANGE = 1e-7
-# Words whose scores a task remembers before it starts over, and words scored at once.
-REMEMBERED, AT_ONCE = 200_000, 10_000
+# Words whose scores a task remembers before it starts over, and letters scored at once.
+REMEMBERED, AT_ONCE = 200_000, 100_000
+# Probabilities are scaled up again every so many letters, so that long runs do not vanish.
+RESCALED = 16
 # Texts whose words are held at a time.
 SLICE = 500
 
@@ -48,7 +51,8 @@ class PieceModel:
 
     `step[state, letter]` is the next state, 0 if no piece goes on so; `piece[state]` is the
     piece that ends there: 0 for none, 1 for a letter that the vocabulary lacks. `seen` marks
-    the letters of the words learnt from, whether or not the vocabulary has them."""
+    the letters of the words learnt from, whether or not the vocabulary has them. `longest` is
+    the number of letters of the longest piece."""
 
     languages: list[str]
     letter: np.ndarray
@@ -56,6 +60,7 @@ class PieceModel:
     piece: np.ndarray
     chance: np.ndarray
     seen: np.ndarray
+    longest: int
 
     def unseen(self, words: list[str]) -> np.ndarray:
         """By how many letters each word has more unseen than seen ones."""
@@ -67,7 +72,9 @@ class PieceModel:
         """Positions of words of equal length, with their letters as numbers."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(lengths, kind="stable")
-        cuts = np.union1d(np.flatnonzero(np.diff(lengths[order])) + 1, np.arange(0, len(words), AT_ONCE))
+        # A group ends where the length changes, or where its letters add up to AT_ONCE.
+        filled = np.cumsum(lengths[order]) // AT_ONCE
+        cuts = np.flatnonzero((np.diff(lengths[order]) != 0) | (np.diff(filled) != 0)) + 1
         for at in np.split(order, cuts):
             if at.size:
                 text = "".join([START + words[i] for i in at])
@@ -89,11 +96,15 @@ class PieceModel:
         out = np.empty((len(words), len(self.languages)))
         for at, letters in self._groups(words):
             reached = np.zeros((letters.shape[1] + 1, at.size, len(self.languages)))
-            reached[0] = 1
+            reached[0], scaled = 1, 0.0
             for start in range(letters.shape[1]):
+                if start % RESCALED == RESCALED - 1:
+                    scaled = scaled + np.log(reached[start])
+                    # No piece that began earlier ends further ahead.
+                    reached[start:start + self.longest] /= reached[start].copy()
                 for end, piece in self._cuts(letters, start):
                     reached[end] += reached[start] * self.chance[piece]
-            out[at] = np.log(reached[-1])
+            out[at] = np.log(reached[-1]) + scaled
         return out
 
     def expected(self, words: list[str], weight: np.ndarray) -> np.ndarray:
@@ -145,7 +156,7 @@ def fit_pieces(counts: dict[str, dict[str, int]], pieces: list[str], rounds: int
     chance = np.full((len(pieces) + 2, len(languages)), 1 / max(1, len(pieces)))
     seen = np.zeros(0x110000, bool)
     seen[[ord(c) for c in used]] = True
-    model = PieceModel(languages, number, step, ending, chance, seen)
+    model = PieceModel(languages, number, step, ending, chance, seen, max(map(len, pieces), default=1))
     for _ in range(rounds if words and languages else 0):
         chance[:2] = [[0.0], [STRANGE]]
         uses = model.expected(words, weight)[2:] + 0.01
@@ -155,11 +166,12 @@ def fit_pieces(counts: dict[str, dict[str, int]], pieces: list[str], rounds: int
 
 
 def letter_runs(text: Column) -> Column:
-    """Lower-case runs of letters in a text as an array; none for null."""
+    """Lower-case runs of letters in a text as an array, long ones in stretches; none for null."""
+    stretch = re.compile(rf"[^\W\d_]{{1,{LEARNT_LETTERS}}}")
 
     @arrow_udf("array<string>")
     def runs(texts: pa.Array) -> pa.Array:
-        return pa.array([LETTERS.findall((t.as_py() or "").lower()) for t in texts], pa.list_(pa.string()))
+        return pa.array([stretch.findall((t.as_py() or "").lower()) for t in texts], pa.list_(pa.string()))
 
     return runs(text)
 
@@ -185,20 +197,20 @@ def fit_languages(docs: DataFrame, pieces: list[str], key: str = "doc_id", text:
 
 
 def language_of(text: Column, model: PieceModel) -> Column:
-    """Struct of lang and score (its probability among the known languages, which count as
-    equally likely before) for whole texts. Null, texts without letters and texts most of whose
-    letters no learnt language has get lang `und` and score 0; so does every text if the model
-    knows no language. A new language in the letters of learnt ones is taken for one of them."""
+    """Struct of lang, score (its probability among the known languages, which count as
+    equally likely before) and foreign (whether no learnt language has most of the letters) for
+    whole texts. Every text with letters gets a known language. Null and texts without letters
+    get lang `und` and score 0; so does every text if the model knows no language."""
     # Each task gets the model once, not with every batch.
     shared = text_model(model)
 
-    @arrow_udf("lang string, score double")
+    @arrow_udf("lang string, score double, foreign boolean")
     def identify(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         numbers: dict[str, int] = defaultdict(count().__next__)
         known, unseen = np.zeros((0, len(model.languages))), np.zeros(0, np.int64)
         for batch in texts:
-            langs, scores = [], []
+            langs, scores, foreign = [], [], []
             for start in range(0, len(batch), SLICE):
                 if len(numbers) > REMEMBERED:
                     numbers, known, unseen = defaultdict(count().__next__), known[:0], unseen[:0]
@@ -209,7 +221,8 @@ def language_of(text: Column, model: PieceModel) -> Column:
                     known = np.concatenate([known, model.score(new)])
                     unseen = np.concatenate([unseen, model.unseen(new)])
                 for use in uses:
-                    if not use.size or not model.languages or unseen[use].sum() > 0:
+                    foreign.append(bool(use.size and model.languages and unseen[use].sum() > 0))
+                    if not use.size or not model.languages:
                         langs.append(UNKNOWN)
                         scores.append(0.0)
                         continue
@@ -217,8 +230,8 @@ def language_of(text: Column, model: PieceModel) -> Column:
                     best = int(total.argmax())
                     langs.append(model.languages[best])
                     scores.append(float(1 / np.exp(total - total[best]).sum()))
-            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                             ["lang", "score"])
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(foreign, pa.bool_())],
+                                             ["lang", "score", "foreign"])
 
     return identify(text)
 
@@ -245,4 +258,5 @@ def keep_identified(docs: DataFrame, model: PieceModel, text: str = "text") -> D
     if it knows none."""
     if not model.languages:
         return docs
-    return docs.where(language_of(F.col(text), model)["lang"] != UNKNOWN)
+    found = language_of(F.col(text), model)
+    return docs.where((found["lang"] != UNKNOWN) & ~found["foreign"])

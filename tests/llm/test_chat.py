@@ -1,6 +1,7 @@
 """Chat windows: round trip, budget, history and loss mask."""
 
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -43,6 +44,20 @@ def test_windows_keep_to_the_budget_and_learn_each_text_once(spark):
     assert any(w.repeated_turns > 1 for w in windows)
 
 
+def test_turns_near_the_budget_leave_no_window_above_it(spark):
+    rng = random.Random(8)
+    rows = []
+    for conv in range(60):
+        if conv % 2:
+            rows.append((conv, 0, "system", "s" * rng.randrange(200), None))
+        rows += [(conv, i, rng.choice(["user", "assistant"]), "x" * (4 * rng.choice([3, 50, 150, 300, 350, 380, 395, 420]) - rng.randrange(8)), None)
+                 for i in range(1, 9)]
+    for w in said(spark, rows, budget=400, history=60):
+        system = 4 + -(-len(w.turns[0].text) // 4) if w.part == 1 and w.turns[0].role == "system" else 0
+        alone = w.repeated_turns == (1 if w.text.startswith("<|turn|>system") and w.part > 1 else 0) and len(w.turns) - bool(system) == 1
+        assert w.n_tokens <= 400 or alone
+
+
 def test_digests_are_of_what_was_said(spark):
     rows = [(1, 0, "user", "é", None), (1, 1, "assistant", "ß<|", None)]
     row = conversation_digests(chat_windows(spark.createDataFrame(rows, KIND))).first()

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from rebuy.llm.fingerprints import add_fingerprints, likeness
+from rebuy.llm.fingerprints import add_fingerprints, fingerprint, likeness
 
 
 def overlap(a, b):
@@ -26,6 +26,16 @@ def test_likeness_is_close_to_the_true_overlap(spark):
     assert max(errors) < 0.2 and sum(errors) / len(errors) < 0.05
 
 
+def test_short_unrelated_texts_differ():
+    rng = random.Random(6)
+    for words in (1, 3, 6, 12, 20):
+        prints = [fingerprint(" ".join(f"w{rng.randrange(10**9)}" for _ in range(words))) for _ in range(3000)]
+        assert len(set(prints)) >= 2998
+        near = [sum((x ^ y) < 16 for x, y in zip(a, b)) / 128 for a, b in zip(prints, prints[1:])]
+        # Half of the bins, by their higher bits: one in 16 is equal by chance.
+        assert abs(sum(near) / len(near) - 1 / 16) < 0.01 and max(near) < 0.3
+
+
 def test_odd_texts(spark):
     rows = [(None, ""), ("", "a b"), ("A  b", "a b"), ("a b c d e", "a b c d e f g h"), ("x", "y")]
     made = add_fingerprints(spark.createDataFrame(rows, "a string, b string"), {"a": "fa", "b": "fb"})

@@ -44,6 +44,28 @@ def test_texts_of_all_kinds(spark):
     assert keep_identified(docs, model).count() == 42
 
 
+def test_long_runs_are_scored_as_one_word():
+    model = fit_pieces({"x": {"banana": 3, "ana": 1}, "y": {"nab": 2}}, PIECES)
+    word = "bananabnaan" * 20
+    for k in range(2):
+        chance = {p: model.chance[i + 2, k] for i, p in enumerate(PIECES)}
+        # Probabilities of all beginnings, in logarithms, by plain steps.
+        text, ends = START + word, [0.0]
+        for end in range(1, len(text) + 1):
+            parts = [ends[end - n] + math.log(p) for n in range(1, min(4, end) + 1)
+                     if (p := chance.get(text[end - n:end], STRANGE if n == 1 else 0))]
+            ends.append(np.logaddexp.reduce(parts))
+        assert math.isclose(model.score(["nab", word, "b"])[1, k], ends[-1], rel_tol=1e-9)
+
+
+def test_held_out_documents(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("lang is not null and text is not null")
+    held_out = F.col("doc_id") % 3 == 0
+    found = docs.where(held_out).select("lang", language_of(F.col("text"), fit_languages(docs.where(~held_out), read_pieces()))["lang"])
+    rows = found.collect()
+    assert len(rows) > 20 and sum(a == b for a, b in rows) >= 0.98 * len(rows)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, ONE, None)], "doc_id long, text string, lang string")
     model = fit_languages(docs, read_pieces())
@@ -56,6 +78,8 @@ def test_texts_in_other_letters_are_left_out(spark, small_dir):
     model = fit_languages(docs, read_pieces())
     # Made-up texts: other scripts alone, and a few foreign words in a clean text.
     odd = spark.createDataFrame([(-1, "это другой язык"), (-2, "ένα κείμενο και the"), (-3, ONE + " язык")], "doc_id long, text string")
+    # They still get the language that fits best.
+    assert set(model.languages) >= {r[0] for r in odd.select(language_of(F.col("text"), model)["lang"]).collect()}
     kept = keep_identified(docs.drop("lang").unionByName(odd), model)
     assert kept.count() == docs.count() + 1
     assert [r.doc_id for r in kept.where("doc_id < 0").collect()] == [-3]
