@@ -9,6 +9,8 @@ one step and no model is processed in a single task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +20,17 @@ from rebuy.operators.ranking import running_totals
 MODEL = "model"
 
 
-def score_steps(scored: DataFrame, by: str = MODEL) -> DataFrame:
+def score_steps(scored: DataFrame, by: str = MODEL, peek: Sequence[str] = ()) -> DataFrame:
     """One row per model and distinct score, in descending score order:
     pos/neg rows at the score, tp/fp rows with a score at or above it,
-    `position` (0-based step index) and the model's totals n_pos and n_neg."""
+    `position` (0-based step index) and the model's totals n_pos and n_neg.
+    Columns named in `peek` also come from the next step, as `next_<col>`."""
     per_score = scored.groupBy(by, "p").agg(
         F.count(F.when(F.col("y") == 1, 1)).alias("pos"),
         F.count(F.when(F.col("y") == 0, 1)).alias("neg"))
     totals = per_score.groupBy(by).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
                                        F.count(F.lit(1)).alias("steps"))
-    steps = running_totals(per_score, [by], ["p"], ["pos", "neg"], descending=True)
+    steps = running_totals(per_score, [by], ["p"], ["pos", "neg"], descending=True, peek=peek)
     return (steps.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
             .join(totals, on=by, how="inner"))
 
@@ -79,17 +82,11 @@ def compare_models(scored: DataFrame, by: str = MODEL) -> DataFrame:
 def roc_curve(scored: DataFrame, by: str = MODEL) -> DataFrame:
     """ROC points per model from the origin, dropping inner points that lie on a
     straight line with both neighbours (zero second difference in fps and tps)."""
-    steps = score_steps(scored, by).where((F.col("n_pos") > 0) & (F.col("n_neg") > 0)).select(
-        by, "p", "position", "tp", "fp", "n_pos", "n_neg", "steps")
-    prev = steps.select(by, (F.col("position") + 1).alias("position"),
-                        F.col("tp").alias("_tp_prev"), F.col("fp").alias("_fp_prev"))
-    nxt = steps.select(by, (F.col("position") - 1).alias("position"),
-                       F.col("tp").alias("_tp_next"), F.col("fp").alias("_fp_next"))
-    both = steps.join(prev, on=[by, "position"], how="left").join(nxt, on=[by, "position"], how="left")
-    d2_tp = F.col("_tp_prev") - 2 * F.col("tp") + F.col("_tp_next")
-    d2_fp = F.col("_fp_prev") - 2 * F.col("fp") + F.col("_fp_next")
-    keep = (F.col("position") == 0) | (F.col("position") == F.col("steps") - 1) | (d2_tp != 0) | (d2_fp != 0)
-    kept = both.where(keep).select(by, "p", "tp", "fp", "n_pos", "n_neg", F.lit(1).alias("_one"))
+    steps = score_steps(scored, by, peek=["pos", "neg"]).where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
+    # The line bends where the next step does not add the same numbers as this one.
+    bends = (F.col("next_pos") != F.col("pos")) | (F.col("next_neg") != F.col("neg"))
+    keep = (F.col("position") == 0) | (F.col("position") == F.col("steps") - 1) | bends
+    kept = steps.where(keep).select(by, "p", "tp", "fp", "n_pos", "n_neg", F.lit(1).alias("_one"))
     numbered = running_totals(kept, [by], ["p"], ["_one"], descending=True)
     points = numbered.select(
         by, F.col("cum__one").cast("int").alias("point"),

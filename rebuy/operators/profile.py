@@ -3,7 +3,7 @@ summary statistics and a stable preview. Each is one aggregation pass."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,11 +50,22 @@ def null_percentages(df: DataFrame) -> F.Column:
         F.array(*[F.try_divide(F.lit(100.0) * F.count(F.when(_missing(f), 1)), F.count(F.lit(1))) for f in fields]))
 
 
-def duplicate_count(df: DataFrame) -> DataFrame:
-    """Rows, and rows that repeat an earlier row on every column (nulls equal)."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(F.sum("_n").cast("bigint").alias("rows"),
-                      (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("duplicates"))
+# Most repeated hashes that are sent to every task (8 bytes each, several times that as a table).
+BROADCAST_HASHES = 1_000_000
+
+
+def duplicate_count(df: DataFrame, row_hash: Column | None = None) -> DataFrame:
+    """Rows, and rows that repeat an earlier row on every column (nulls equal).
+
+    Most rows are unique, and their hashes alone show it. Only rows whose hash repeats are
+    compared column by column, so the others never leave their task."""
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns) if row_hash is None else row_hash)
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash").checkpoint()
+    few = repeated.count() <= BROADCAST_HASHES
+    alike = hashed.join(F.broadcast(repeated) if few else repeated, "_hash", "left_semi")
+    groups = alike.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return groups.agg(F.lit(df.count()).alias("rows"),
+                      F.coalesce(F.sum("_n") - F.count(F.lit(1)), F.lit(0)).cast("bigint").alias("duplicates"))
 
 
 def date_range(df: DataFrame, column: str = "invoice_ts") -> DataFrame:

@@ -10,6 +10,7 @@ small per-bucket totals table provides the offsets of all earlier buckets.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 
 def running_totals(df: DataFrame, partition_by: list[str], order_by: list[str], sums: list[str],
                    descending: bool = False, buckets: int = 1024, accuracy: int = 10000,
-                   prefix: str = "cum_") -> DataFrame:
+                   prefix: str = "cum_", peek: Sequence[str] = ()) -> DataFrame:
     """Add `<prefix><col>` running sums (inclusive of the row) for each column in
     `sums`, and `position` (0-based), within each `partition_by` group in the
-    order of `order_by` (ascending unless `descending`).
+    order of `order_by` (ascending unless `descending`). For each column in `peek`,
+    `next_<col>` is the value of the row that follows, null for the last one.
 
     The first order column must be numeric; rows equal on it share a bucket, and
     the remaining order columns break ties within the bucket. A task holds about one of
@@ -44,11 +46,14 @@ def running_totals(df: DataFrame, partition_by: list[str], order_by: list[str],
     tagged = (df.join(edges, on=on, how="inner") if on else df.crossJoin(F.broadcast(edges))) \
         .withColumn("_bucket", bucket.cast("int")).drop("_edges", "_coarse")
 
+    # A bucket's first row follows the last row of the bucket before.
+    first = [(F.max_by if descending else F.min_by)(F.struct(*peek), F.struct(*order_by)).alias("_first")] if peek else []
     totals = tagged.groupBy(*partition_by, "_bucket").agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(f"_tot_{c}") for c in sums])
+        F.count(F.lit(1)).alias("_rows"), *first, *[F.sum(c).alias(f"_tot_{c}") for c in sums])
+    by_bucket = Window.partitionBy(*partition_by).orderBy("_bucket")
     before = Window.partitionBy(*partition_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *partition_by, "_bucket",
+        *partition_by, "_bucket", *[F.lead("_first").over(by_bucket).alias("_ahead") for _ in first],
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_off_rows"),
         *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sums])
 
@@ -59,8 +64,9 @@ def running_totals(df: DataFrame, partition_by: list[str], order_by: list[str],
     out = joined.withColumns({
         "position": (F.col("_off_rows") + F.row_number().over(within) - 1).cast("bigint"),
         **{f"{prefix}{c}": F.col(f"_off_{c}") + F.sum(c).over(running) for c in sums},
+        **{f"next_{c}": F.coalesce(F.lead(c).over(within), F.col(f"_ahead.{c}")) for c in peek},
     })
-    return out.drop("_bucket", "_off_rows", *[f"_off_{c}" for c in sums])
+    return out.drop("_bucket", "_ahead", "_off_rows", *[f"_off_{c}" for c in sums])
 
 
 def hash_unit(seed: int, key: str) -> F.Column:

@@ -2,7 +2,9 @@
 written as a JSON report that reads back."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from rebuy.operators.profile import duplicate_count
 from rebuy.plans import profiles
 
 
@@ -24,3 +26,13 @@ def test_quality_record_agrees(spark, odd_dir, tmp_path):
     assert record["nulls_pct"] == pytest.approx(nulls)
     back = spark.read.json(str(tmp_path / "q")).collect()
     assert len(back) == 1 and back[0]["rows_raw"] == record["rows_raw"]
+
+
+def test_duplicates_count_right_when_hashes_clash(spark):
+    # Made-up rows; all of them get one of two hashes.
+    rows = [(1, "a", 0.0), (1, "a", -0.0), (1, "a", None), (1, "a", None), (1, "A", 0.0), (2, None, 1.5), (3, None, 1.5)] * 3
+    df = spark.createDataFrame(rows, "n int, text string, value double")
+    for row_hash in (None, F.col("n") % 2, F.lit(7)):
+        assert tuple(duplicate_count(df, row_hash).first()) == (21, 16)
+    assert tuple(duplicate_count(df.where("n > 9")).first()) == (0, 0)
+    assert tuple(duplicate_count(df.limit(1)).first()) == (1, 0)
