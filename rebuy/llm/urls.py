@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Path levels in the tree; what lies deeper is one last wildcard.
-LEVELS = 8
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -44,41 +42,49 @@ def rule_for(host: Column, path: Column, rules: list[tuple[str, str]]) -> tuple[
 
 def _shape(path: Column) -> Column:
     """Path segments with digits and hexadecimal ids replaced by wildcards."""
-    parts = F.filter(F.split(path, "/", LEVELS + 2), lambda x: x != "")
-    parts = F.transform(F.slice(parts, 1, LEVELS), lambda x: F.regexp_replace(x, r"[0-9a-fA-F]{8,}|[0-9]+", "*"))
-    deeper = F.size(F.split(path, "/", LEVELS + 2)) > LEVELS + 1
-    return F.when(deeper, F.concat(parts, F.array(F.lit("**")))).otherwise(parts)
+    return F.transform(F.filter(F.split(path, "/"), lambda x: x != ""),
+                       lambda x: F.regexp_replace(x, r"[0-9a-fA-F]{8,}|[0-9]+", "*"))
 
 
 def path_templates(urls: DataFrame, z: float = 2.0) -> DataFrame:
     """Template of each host and path shape, with its counts of bad and good URLs.
 
-    `urls` has host, shape, bad and good, one row a shape. A segment keeps its name in the
-    template only if its branch has a share of bad URLs that differs from that of the
-    other branches by `z` standard errors. A branch without known URLs keeps its name only
-    beside a single branch that has some: one branch does not show that all are alike.
+    `urls` has host, shape, bad and good, one row a shape. The tree is walked from the top, a
+    level a round; branches that are merged share one template, so what lies below them is
+    judged together. A segment keeps its name only if its branch has a share of bad URLs that
+    differs from that of the other branches by `z` standard errors. A branch without known
+    URLs keeps its name only beside a single branch that has some: one branch does not show
+    that all are alike. A shape that no other shares its template with is finished at once,
+    so rounds follow the depth to which paths stay alike.
     """
-    counts = [F.sum(c).alias(c) for c in ("bad", "good")]
-    nodes = urls.select("host", "shape", "bad", "good", F.posexplode_outer("shape").alias("level", "segment"))
-    nodes = nodes.withColumn("parent", F.when(F.col("level") > 0, F.array_join(F.slice("shape", 1, F.col("level")), "/"))
-                             .otherwise(""))
-    branches = nodes.groupBy("host", "parent", "level", "segment").agg(*counts)
-    whole = (branches.groupBy("host", "parent", "level")
-             .agg(F.sum("bad").alias("all_bad"), F.sum("good").alias("all_good"),
-                  F.count_if(F.col("bad") + F.col("good") > 0).alias("known_branches")))
-    known, rest = F.col("bad") + F.col("good"), F.col("all_bad") + F.col("all_good") - F.col("bad") - F.col("good")
-    pooled = F.try_divide(F.col("all_bad"), known + rest)
-    gap = F.abs(F.try_divide("bad", known) - F.try_divide(F.col("all_bad") - F.col("bad"), rest))
-    error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), known) + F.try_divide(F.lit(1.0), rest)))
-    named = (branches.join(whole, ["host", "parent", "level"])
-             .withColumn("named", F.coalesce(gap > z * error, (known == 0) & (F.col("known_branches") == 1)))
-             .select("host", "parent", "segment", "named"))
-    part = F.struct("level", F.when(F.col("named"), F.col("segment")).otherwise("*").alias("part"))
-    return (nodes.where("level is not null").join(named, ["host", "parent", "segment"])
-            .groupBy("host", "shape").agg(F.sort_array(F.collect_list(part)).alias("parts"),
-                                          F.first("bad").alias("bad"), F.first("good").alias("good"))
-            .select("host", "shape", "bad", "good",
-                    F.concat(F.lit("/"), F.array_join(F.transform("parts", lambda x: x["part"]), "/")).alias("template")))
+    rows = urls.select("host", "shape", "bad", "good", F.lit("").alias("template"))
+    groups, done, level = ["host", "template"], [], 0
+    while True:
+        placed = rows.withColumn("segment", F.get("shape", F.lit(level)))
+        branches = placed.where("segment is not null").groupBy(*groups, "segment").agg(
+            *[F.sum(c).alias(f"branch_{c}") for c in ("bad", "good")], F.count("*").alias("n_shapes"))
+        whole = branches.groupBy(*groups).agg(
+            *[F.sum(f"branch_{c}").alias(f"all_{c}") for c in ("bad", "good")], F.sum("n_shapes").alias("all_shapes"),
+            F.count_if(F.col("branch_bad") + F.col("branch_good") > 0).alias("known_branches"))
+        known = F.col("branch_bad") + F.col("branch_good")
+        rest = F.col("all_bad") + F.col("all_good") - known
+        pooled = F.try_divide(F.col("all_bad"), known + rest)
+        gap = F.abs(F.try_divide("branch_bad", known) - F.try_divide(F.col("all_bad") - F.col("branch_bad"), rest))
+        error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), known) + F.try_divide(F.lit(1.0), rest)))
+        named = F.coalesce(gap > z * error, (known == 0) & (F.col("known_branches") == 1))
+        parts = branches.join(whole, groups).select(
+            *groups, "segment", F.when(named, F.col("segment")).otherwise("*").alias("part"),
+            (F.col("all_shapes") == 1).alias("alone"))
+        walked = placed.join(parts, [*groups, "segment"], "left").select(
+            "host", "shape", "bad", "good", F.coalesce(F.col("part").isNull() | F.col("alone"), F.lit(True)).alias("ends"),
+            F.when(F.col("part").isNull(), F.col("template"))
+            .when(F.col("alone"), F.concat("template", F.repeat(F.lit("/*"), F.size("shape") - level)))
+            .otherwise(F.concat("template", F.lit("/"), F.col("part"))).alias("template")).checkpoint()
+        done.append(walked.where("ends").drop("ends"))
+        rows, level = walked.where("not ends").drop("ends"), level + 1
+        if rows.isEmpty():
+            return reduce(DataFrame.unionByName, done).withColumn(
+                "template", F.when(F.col("template") == "", "/").otherwise(F.col("template")))
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
