@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from rebuy.llm.columns import own_names
 from rebuy.llm.textindex import TextIndex
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
@@ -176,6 +177,7 @@ def cut_words(text: Column, spans: Column) -> Column:
     return F.when(some, cut(F.when(some, text), spans)).otherwise(text)
 
 
+@own_names(r"found(_\d+)?")
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text",
                     length: str | None = None) -> DataFrame:
     """The documents without the passages of test items. Those that have nothing but such

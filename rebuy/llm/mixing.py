@@ -11,9 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A document above this share of its source's words is placed on its own: whether such a
-# document is in the mix would move the source's total too far to be left to chance.
-LARGE_SHARE = 0.01
+from rebuy.llm.columns import own_names
+
 # Most sources for which the table of targets is broadcast (a few kB each).
 BROADCAST_SOURCES = 5_000
 
@@ -73,25 +72,32 @@ def _large_copies(target: Column, larges: Column, cap: float) -> Column:
 
 
 def mix_sources(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "source",
-                weights: tuple[float, ...] = (1, 2, 3), cap: int = 3, seed: int = 42) -> DataFrame:
+                weights: tuple[float, ...] = (1, 2, 3), cap: int = 3, seed: int = 42,
+                large_share: float = 0.01) -> DataFrame:
     """Adds size, source_size, target and copies to each document; reruns agree.
 
     `size` gives a document's words. A source's copies add up to its target, but for less
     than the share that one small document has. No document gets more than `cap` copies.
     A null source is a source; repeated rows count as documents; empty documents are drawn
-    at their source's rate. Columns named size, source_size, target or copies are replaced.
+    at their source's rate. A document with more than `large_share` of its source's words is not
+    drawn, as it would move the total too far: it gets a fixed number of copies, so what it
+    expects is kept only over all such documents. Columns named size, source_size, target or copies are replaced.
     """
     docs = docs.drop("size", "source_size", "target", "copies")
-    sized = docs.withColumn("size", F.coalesce(size, F.lit(0)).cast("long"))
+    return _mixed(docs.withColumn("size", F.coalesce(size, F.lit(0)).cast("long")), key, source, weights, cap, seed, large_share)
+
+
+@own_names("plan_source|rates?|stratum|slice|nth|begin|start_(plan_source|stratum|slice)")
+def _mixed(sized: DataFrame, key: str, source: str, weights: tuple[float, ...], cap: int, seed: int,
+           large_share: float) -> DataFrame:
     narrow = sized.select(F.col(source).alias("source"), "size",
                           F.xxhash64(F.col(key).cast("string"), F.lit(seed)).alias("hash")).checkpoint()
-    spark = docs.sparkSession
     totals = narrow.groupBy("source").agg(F.sum("size").alias("source_size")).checkpoint()
     targets = source_targets(totals, weights, cap)
     small = totals.count() <= BROADCAST_SOURCES
     hint = F.broadcast if small else (lambda df: df)
-    # At most 1 / LARGE_SHARE documents a source are large.
-    limit = F.col("source_size") * LARGE_SHARE
+    # At most 1 / large_share documents a source are large.
+    limit = F.col("source_size") * large_share
     larges = (narrow.alias("d").join(hint(totals).alias("t"), F.expr("d.source <=> t.source"))
               .where(F.col("size") > limit).groupBy("t.source", "size").agg(F.count("*").alias("n"))
               .groupBy("source").agg(F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("larges"))

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from rebuy.llm.columns import own_names
+
 # Kinds in the order in which they are listed at one place.
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -123,6 +125,7 @@ def without_spans(text: Column, spans: Column, mark: str = MARK) -> Column:
     return F.when(some, redact(F.when(some, text), spans)).otherwise(text)
 
 
+@own_names("secret_spans")
 def redact_secrets(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", length: str | None = None) -> DataFrame:
     """All documents, their secrets replaced by a mark. `length` names a column that holds the
     number of characters, to be counted again where the text is changed."""

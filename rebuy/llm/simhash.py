@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from rebuy.llm.columns import own_names
 from rebuy.llm.components import connected_components
 
 MOST_BITS = 3
@@ -132,6 +133,7 @@ def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
     return _led_groups(docs, key, text, shingle, most_bits).select(key, "fingerprint", "component_id")
 
 
+@own_names("other_key|lead_key|lead_print|own_print")
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each group of near copies: the one with the smallest key. Different texts
     may share a key; each counts in its own group."""

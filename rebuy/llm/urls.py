@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rebuy.llm.columns import own_names
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -87,6 +89,7 @@ def path_templates(urls: DataFrame, z: float = 2.0) -> DataFrame:
                 "template", F.when(F.col("template") == "", "/").otherwise(F.col("template")))
 
 
+@own_names("says|shape|t_host|t_shape|rejected")
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
                 reject_at: float = 0.8, smoothing: float = 5.0) -> DataFrame:
     """Adds host, path, rule, template and verdict (`allow` or `block`) to each row.
