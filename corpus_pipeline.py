@@ -7,6 +7,8 @@ complete stage, and each can be looked at alone. `run` applies all of them to th
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +54,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The mixed corpus. Each stage's result is stored under the shared checkpoint folder."""
+def _finished(spark: SparkSession, folder: str) -> str | None:
+    """Where an earlier attempt at a stage stored its whole result, if one did."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/attempt=*/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return found[0].getPath().getParent().toString() if found else None
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """The mixed corpus. Each stage's result is stored under `folder`, by default a new one in
+    the shared checkpoint folder. Given the folder of a run that stopped, it goes on from there.
+
+    Documents without a text go in the first stage. Repeated rows are near copies of each other,
+    so one stays. An empty table gives an empty corpus, and other columns are kept.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    root = shared_dir(spark, "corpus", unique=True)
+    root = folder or shared_dir(spark, "corpus", unique=True)
     for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, sf_dir).write.parquet(path := f"{root}/stage={number}")
+        path = _finished(spark, f"{root}/stage={number}")
+        if path is None:
+            path = f"{root}/stage={number}/attempt={uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
