@@ -9,6 +9,7 @@ one step and no model is processed in a single task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -109,12 +110,10 @@ def calibration_curve(scored: DataFrame, bins: int = 10, by: str = MODEL) -> Dat
 
 
 def _assign_deciles(scored: DataFrame, edges: DataFrame, by: str) -> DataFrame:
-    # `edges` has one row per model (bounded by the quantile operator's group
-    # limit), so it is broadcast.
     edge_sets = edges.groupBy(by).agg(F.array_sort(F.collect_set("quantile")).alias("_edges"))
     below = F.size(F.filter(F.col("_edges"), lambda e: e < F.col("p")))
     decile = F.when(F.size("_edges") > 1, F.greatest(below - 1, F.lit(0))).cast("int")
-    return (scored.join(F.broadcast(edge_sets), on=by, how="left")
+    return (scored.join(edge_sets, on=by, how="left")
             .withColumn("decile", decile).drop("_edges"))
 
 
@@ -127,46 +126,24 @@ def score_deciles(scored: DataFrame, q: int = 10, by: str = MODEL) -> DataFrame:
     return _assign_deciles(scored, edges, by).select(by, "customer_id", "p", "y", "decile")
 
 
-def approx_score_deciles(scored: DataFrame, q: int = 10, relative_error: float = 0.001, by: str = MODEL,
-                         max_models: int = 1000) -> DataFrame:
-    """As `score_deciles`, with edges from a mergeable sketch in one pass.
+def approx_score_deciles(scored: DataFrame, q: int = 10, relative_error: float = 0.001, by: str = MODEL) -> DataFrame:
+    """As `score_deciles`, with edges from one mergeable quantile sketch per model.
 
-    For each edge the two neighbouring ranks that the exact edge interpolates
-    between are estimated with the sketch (rank error bounded by
-    `relative_error`), then interpolated the same way, so long runs of tied
-    scores give exactly the exact edges and other edges move by a bounded rank.
+    Each edge is interpolated between the scores at two neighbouring ranks, as the exact one is.
+    The sketch finds these within `relative_error` of the model's rows; models with fewer rows
+    than twice its inverse get exact edges.
     """
-    import math
-
-    counts = scored.groupBy(by).count().limit(max_models + 1).collect()
-    if len(counts) > max_models:
-        raise ValueError(f"more than {max_models} models")
-    accuracy = int(math.ceil(1.0 / relative_error))
-    plans, aggs = [], []
-    for i, row in enumerate(counts):
-        n = row["count"]
-        ranks = []
-        for j in range(q + 1):
-            at = (n - 1) * j
-            ranks.append((at / q, at // q, -(-at // q)))
-        wanted = sorted({k for _, lo, hi in ranks for k in (lo, hi)})
-        fractions = [min(1.0, (k + 0.5) / n) for k in wanted]
-        plans.append((row[by], ranks, wanted))
-        aggs.append(F.percentile_approx(F.when(F.col(by) == F.lit(row[by]), F.col("p")), fractions, accuracy)
-                    .alias(f"_m{i}"))
-    edges_rows = []
-    if aggs:
-        values = scored.agg(*aggs).collect()[0]
-        for i, (model, ranks, wanted) in enumerate(plans):
-            at = dict(zip(wanted, values[f"_m{i}"] or []))
-            for j, (h, lo, hi) in enumerate(ranks):
-                va, vb = at.get(lo), at.get(hi)
-                if va is None or vb is None:
-                    continue
-                edges_rows.append((model, j, va if va == vb else va + (h - lo) * (vb - va)))
-    field = scored.schema[by]
-    schema = f"{by} {field.dataType.simpleString()}, q_index int, quantile double"
-    edges = scored.sparkSession.createDataFrame(edges_rows, schema)
+    # Half of the error is the sketch's own, and a quarter comes from reading it at even steps.
+    steps = math.ceil(2 / relative_error)
+    last = F.col("_rows") - 1
+    at_rank = lambda rank: F.get("_values", F.round((rank + 0.5) / F.col("_rows") * steps).cast("int"))
+    between = lambda low, high, share: F.when(low == high, low).otherwise(low + share * (high - low))
+    edges = (scored.where(F.col("p").isNotNull()).groupBy(by)
+             .agg(F.count(F.lit(1)).alias("_rows"),
+                  F.percentile_approx("p", [i / steps for i in range(steps + 1)], steps).alias("_values"))
+             .select(by, F.explode(F.array(*[
+                 between(at_rank(F.floor(last * j / q)), at_rank(F.ceil(last * j / q)), last * j % q / q)
+                 for j in range(q + 1)])).alias("quantile")))
     return _assign_deciles(scored, edges, by).select(by, "customer_id", "decile")
 
 
@@ -199,6 +176,30 @@ def campaign_segments(deciles: DataFrame, bands: DataFrame, max_bands: int = 100
                                                      *details)
 
 
+def campaign_thresholds(scored: DataFrame, values: DataFrame, contact_cost: float, recovery_rate: float,
+                        by: str = MODEL) -> DataFrame:
+    """What a win-back campaign earns if it contacts every customer up to a score, per model and score.
+
+    `values` holds each customer's past spending (`customer_id`, `value`); customers without a row
+    spent nothing. A share `recovery_rate` of it comes back from customers who would be lost (y = 0).
+    `is_best` marks each model's most profitable score, the lowest of equals, if it earns anything.
+    """
+    # Decimals add up alike in any order, so that totals never fall from one score to the next.
+    value = F.coalesce(F.col("value"), F.lit(0.0)).cast("decimal(28,10)")
+    steps = scored.join(values, on="customer_id", how="left").groupBy(by, "p").agg(
+        F.count(F.lit(1)).alias("contacted"), F.count(F.when(F.col("y") == 0, 1)).alias("lost"),
+        F.sum(F.when(F.col("y") == 0, value).otherwise(0)).alias("value"))
+    totals = running_totals(steps, [by], ["p"], ["contacted", "lost", "value"]).select(
+        by, F.col("p").alias("threshold"), F.col("cum_contacted").alias("contacted"), F.col("cum_lost").alias("lost"),
+        (F.lit(recovery_rate) * F.col("cum_value").cast("double")).alias("recovered"),
+        (F.lit(contact_cost) * F.col("cum_contacted")).cast("double").alias("cost"))
+    totals = totals.withColumn("profit", F.col("recovered") - F.col("cost"))
+    best = totals.where(F.col("profit") > 0).groupBy(by).agg(
+        F.max_by("threshold", F.struct("profit", -F.col("threshold"))).alias("_best"))
+    return totals.join(best, on=by, how="left").withColumn(
+        "is_best", F.coalesce(F.col("threshold") == F.col("_best"), F.lit(False))).drop("_best")
+
+
 def segment_summary(segments: DataFrame, by: str = MODEL) -> DataFrame:
     """Size, mean score and repurchase percentage per model and segment."""
     return (segments.where(F.col("segment").isNotNull()).groupBy(by, "segment")

@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rebuy.functions.expressions import ntz
 from rebuy.operators import clean as C
 from rebuy.operators import evaluate as E
 from rebuy.operators import features as FT
@@ -37,6 +38,18 @@ def customer_segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.avg(F.col(c).cast("double")).alias(c) for c in FT.FEATURES_30])
 
 
+def campaign_threshold(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2011, 6, 9),
+                       days: int = 180, contact_cost: float = 10.0, recovery_rate: float = 0.1) -> DataFrame:
+    """Profit of a win-back campaign at every score it may reach up to, per model.
+
+    Customers are worth what they spent in the `days` before the cutoff."""
+    checkpoint_root(spark)
+    ts = F.col("invoice_ts")
+    recent = C.clean_lines(read_lines(spark, data_dir)).where((ts >= ntz(cutoff - dt.timedelta(days))) & (ts < ntz(cutoff)))
+    values = recent.groupBy("customer_id").agg(F.sum("revenue").alias("value"))
+    return E.campaign_thresholds(read_scores(spark, data_dir), values, contact_cost, recovery_rate)
+
+
 def cross_sell_offers(spark: SparkSession, data_dir: str, segment: str = "cross_sell") -> DataFrame:
     """Ten products to offer each customer of the cross-sell campaign."""
     customers = campaign_customers(spark, data_dir).where(F.col("segment") == segment)

@@ -29,6 +29,11 @@ def sheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.sheet_rejects(read_sheet_rows(spark, data_dir))
 
 
+def merged_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines of every workbook, without the copies that overlapping sheets hold."""
+    return W.merge_sheets(W.typed_lines(read_sheet_rows(spark, data_dir)))
+
+
 def line_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice lines from the stored table, rebuilt from the workbooks when incomplete."""
     return W.line_cache(spark, read_sheet_rows(spark, data_dir), store_root(spark, data_dir))

@@ -11,6 +11,7 @@ from rebuy.operators import evaluate as E
 from rebuy.operators import features as FT
 from rebuy.operators import labels as L
 from rebuy.operators import reports as R
+from rebuy.operators import returns
 from rebuy.session import checkpoint_root
 from rebuy.sources.tables import read_lines
 
@@ -176,3 +177,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly movement of the recency, frequency and monetary distributions."""
     return cohorts.rfm_drift(C.clean_lines(read_lines(spark, data_dir)))
+
+
+def net_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases less the units that were returned later."""
+    return returns.net_purchases(read_lines(spark, data_dir))

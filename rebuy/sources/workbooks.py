@@ -4,11 +4,13 @@ Row 1 of every (workbook, sheet) names the columns; fields are matched by
 header name, so sheets with different column orders load alike. Each data row
 either parses into a typed line or is quarantined with the first rule it
 breaks. The stored lines table is Parquet partitioned by invoice month: every run
-writes the lines of all pending workbooks under a new attempt folder and then
+writes the rows of all pending workbooks under a new attempt folder and then
 records the workbooks in a commit log; readers only see committed (workbook,
 attempt) pairs, so a stopped run leaves nothing visible and a rerun ingests
-exactly the workbooks that are not yet committed. Workbooks are matched by joins,
-so their number is not limited by the Spark driver's memory.
+exactly the workbooks that are not yet committed. Once enough attempts of similar
+age have come together, they are merged into one, so that reads open few folders.
+Workbooks are matched by joins, so their number is not limited by the Spark
+driver's memory.
 """
 
 from __future__ import annotations
@@ -37,10 +39,10 @@ EXCEL_EPOCH = "1899-12-30 00:00:00"
 # Serial day number of 9999-12-31.
 LAST_SERIAL = 2_958_465
 
-INTEGER_TEXT = r"^[+-]?[0-9]+(\.0)?$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-SERIAL_TEXT = r"^[0-9]+(\.[0-9]+)?$"
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_TEXT = r"^[+-]?[0-9]+(\.0)?\z"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+SERIAL_TEXT = r"^[0-9]+(\.[0-9]+)?\z"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 REASONS = ["bad_header", "missing_invoice", "bad_quantity", "bad_date", "bad_price"]
 
 
@@ -96,7 +98,7 @@ def parse_rows(sheet_rows: DataFrame) -> DataFrame:
     ts = F.coalesce(serial, text_ts)
     price_v = F.when(price.rlike(DECIMAL_TEXT), price.try_cast("double"))
     cust_text = _strip(customer)
-    cust = F.when(cust_text.rlike(r"^[0-9]+(\.0)?$"), F.regexp_replace(cust_text, r"\.0$", "").try_cast("bigint"))
+    cust = F.when(cust_text.rlike(r"^[0-9]+(\.0)?\z"), F.regexp_replace(cust_text, r"\.0$", "").try_cast("bigint"))
 
     reason = (F.when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("bad_header"))
               .when(invoice.isNull() | (_strip(invoice) == ""), F.lit("missing_invoice"))
@@ -105,7 +107,7 @@ def parse_rows(sheet_rows: DataFrame) -> DataFrame:
               .when(price_v.isNull(), F.lit("bad_price")))
     return data.select(
         "workbook", "sheet", "row_num",
-        F.regexp_replace(invoice, r"^([0-9]+)\.0$", "$1").alias("invoice"),
+        F.regexp_replace(invoice, r"^([0-9]+)\.0\z", "$1").alias("invoice"),
         raw["stock_code"].alias("stock_code"),
         raw["description"].alias("description"),
         qty.alias("quantity"),
@@ -130,84 +132,125 @@ def sheet_rejects(sheet_rows: DataFrame) -> DataFrame:
     return parse_rows(sheet_rows).where(F.col("reason").isNotNull()).select(*LINE_KEYS, "reason")
 
 
-LINES_SCHEMA = ("workbook string, sheet string, row_num bigint, "
-                + ", ".join(f"{name} {kind}" for name, kind in LINE_COLUMNS))
-REJECTS_SCHEMA = "workbook string, sheet string, row_num bigint, reason string"
-COMMITS_SCHEMA = "workbook string, attempt string, committed_at timestamp_ntz, generation bigint"
+def merge_sheets(lines: DataFrame) -> DataFrame:
+    """Lines of workbooks whose sheets overlap in time, each counted once.
+
+    Equal lines of a workbook stay as often as the sheet that has them most often holds them:
+    repeats within a sheet are sales, copies in another sheet are not. A trailing '.0' of the
+    invoice and white space around the country make no difference.
+    """
+    same = ["workbook", *LINE_NAMES]
+    plain = lines.withColumns({"invoice": F.regexp_replace("invoice", r"\.0\z", ""), "country": _strip(F.col("country"))})
+    most = plain.groupBy(*same, "sheet").count().groupBy(*same).agg(F.max("count").alias("copies"))
+    # Copies are made a block at a time, as one line may be repeated without limit.
+    block = F.lit(4096).cast("long")
+    return (most.withColumn("at", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"), block)))
+            .withColumn("copy", F.explode(F.sequence("at", F.least(F.col("at") + block - 1, F.col("copies")))))
+            .select(*same))
+
+
+ROWS_SCHEMA = ("workbook string, sheet string, row_num bigint, "
+               + ", ".join(f"{name} {kind}" for name, kind in LINE_COLUMNS)
+               + ", reason string, attempt string, invoice_month string")
+COMMITS_SCHEMA = "workbook string, attempt string, committed_at timestamp_ntz, generation bigint, level int"
+# Stands for the month of rows that did not parse.
+REJECTED = "rejected"
 
 
 class LineStore:
-    """The stored lines table under `root`: lines/, rejects/ and a commit log."""
+    """The stored lines table under `root`: lines/ with the rows of each attempt, and a commit log.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `merge_at` attempts of one level become one of the next level, so a row is written again
+    only as often as the number of attempts has grown by that factor. Merged attempts stay on
+    disk, for readers that still use them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, merge_at: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.merge_at = merge_at
 
     @property
     def lines_path(self) -> str:
         return f"{self.root}/lines"
 
-    @property
-    def rejects_path(self) -> str:
-        return f"{self.root}/rejects"
-
     @property
     def commits_path(self) -> str:
         return f"{self.root}/commits"
 
-    def _stored(self, path: str, schema: str) -> DataFrame:
-        """What is stored under a path; no rows if nothing is there yet."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        if not p.getFileSystem(conf).exists(p):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
-
     def commits(self) -> DataFrame:
         """Latest committed attempt per workbook."""
-        log = self._stored(self.commits_path, COMMITS_SCHEMA)
-        latest = Window.partitionBy("workbook").orderBy(F.col("generation").desc(), F.col("committed_at").desc())
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.commits_path)
+        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return self.spark.createDataFrame([], COMMITS_SCHEMA)
+        log = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.commits_path).fillna(0, "level")
+        # A merged attempt keeps the generation of what it merges, so a newer ingest still wins.
+        latest = Window.partitionBy("workbook").orderBy(
+            F.col("generation").desc(), F.col("level").desc(), F.col("committed_at").desc())
         return log.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r")
 
     def missing(self, sheet_rows: DataFrame) -> DataFrame:
         """The workbooks that are not stored yet, one row each."""
         return sheet_rows.select("workbook").distinct().join(self.commits(), on="workbook", how="left_anti")
 
+    def _write(self, rows: DataFrame) -> str:
+        """Stores rows with their reasons as a new attempt."""
+        attempt = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+        month = F.when(F.col("reason").isNull(), F.date_format("invoice_ts", "yyyy-MM")).otherwise(REJECTED)
+        # Rows are brought together by month, and large months split, so that a month gets
+        # a few full files and not one from every task.
+        (rows.select(*LINE_KEYS, *LINE_NAMES, "reason", month.alias("invoice_month")).hint("rebalance", "invoice_month")
+         .write.partitionBy("invoice_month").parquet(f"{self.lines_path}/attempt={attempt}"))
+        return attempt
+
+    def _commit(self, workbooks: DataFrame, attempt: str, level: int) -> None:
+        """Records where workbooks (with their generation) are stored from now on."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        (workbooks.select("workbook", F.lit(attempt).alias("attempt"),
+                          F.lit(now.isoformat(" ")).cast("timestamp_ntz").alias("committed_at"),
+                          F.col("generation").cast("bigint"), F.lit(level).alias("level"))
+         .coalesce(1).write.mode("append").parquet(self.commits_path))
+
     def ingest(self, sheet_rows: DataFrame, refresh: bool = False) -> DataFrame:
         """Ingest every workbook not yet committed (all of them when `refresh`);
         returns the workbooks ingested by this call."""
         pending = (sheet_rows.select("workbook").distinct() if refresh else self.missing(sheet_rows)).checkpoint()
         if pending.isEmpty():
             return pending
-        attempt = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-        parsed = parse_rows(sheet_rows.join(pending, on="workbook", how="left_semi"))
-        # Rows are brought together by month, and large months split, so that a month gets
-        # a few full files and not one from every task.
-        (parsed.where(F.col("reason").isNull()).select(*LINE_KEYS, *LINE_NAMES)
-         .withColumn("invoice_month", F.date_format("invoice_ts", "yyyy-MM")).hint("rebalance", "invoice_month")
-         .write.partitionBy("invoice_month").parquet(f"{self.lines_path}/attempt={attempt}"))
-        (parsed.where(F.col("reason").isNotNull()).select(*LINE_KEYS, "reason")
-         .write.parquet(f"{self.rejects_path}/attempt={attempt}"))
+        attempt = self._write(parse_rows(sheet_rows.join(pending, on="workbook", how="left_semi")))
         generation = (self.commits().agg(F.max("generation")).first()[0] or 0) + 1
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        (pending.select("workbook", F.lit(attempt).alias("attempt"),
-                        F.lit(now.isoformat(" ")).cast("timestamp_ntz").alias("committed_at"),
-                        F.lit(generation).cast("bigint").alias("generation"))
-         .write.mode("append").parquet(self.commits_path))
+        self._commit(pending.withColumn("generation", F.lit(generation)), attempt, 0)
+        self._merge()
         return pending
 
-    def _committed(self, path: str, schema: str) -> DataFrame:
-        stored = self._stored(path, f"{schema}, attempt string")
-        return stored.join(self.commits().select("workbook", "attempt"), on=["workbook", "attempt"], how="left_semi")
+    def _merge(self) -> None:
+        """Merges attempts as long as some level has `merge_at` of them."""
+        while True:
+            live = self.commits()
+            full = (live.groupBy("level").agg(F.count_distinct("attempt").alias("attempts"))
+                    .where(F.col("attempts") >= self.merge_at).orderBy("level").first())
+            if full is None:
+                return
+            old = live.where(F.col("level") == full["level"])
+            self._commit(old, self._write(self._rows(old)), full["level"] + 1)
+
+    def _rows(self, commits: DataFrame) -> DataFrame:
+        """The stored rows of committed workbooks. Merging keeps the number of their folders small."""
+        attempts = [r["attempt"] for r in commits.select("attempt").distinct().collect()]
+        if not attempts:
+            return self.spark.createDataFrame([], ROWS_SCHEMA)
+        stored = (self.spark.read.schema(ROWS_SCHEMA).option("basePath", self.lines_path)
+                  .parquet(*[f"{self.lines_path}/attempt={a}" for a in attempts]))
+        return stored.join(commits.select("workbook", "attempt"), on=["workbook", "attempt"], how="left_semi")
 
     def lines(self) -> DataFrame:
         """Committed typed lines, keyed by workbook, sheet and row."""
-        return self._committed(self.lines_path, LINES_SCHEMA).select(*LINE_KEYS, *LINE_NAMES)
+        return self._rows(self.commits()).where(F.col("invoice_month") != REJECTED).select(*LINE_KEYS, *LINE_NAMES)
 
     def rejects(self) -> DataFrame:
         """Rows of committed workbooks that did not parse, with their reason."""
-        return self._committed(self.rejects_path, REJECTS_SCHEMA).select(*LINE_KEYS, "reason")
+        return self._rows(self.commits()).where(F.col("invoice_month") == REJECTED).select(*LINE_KEYS, "reason")
 
     def is_complete(self, sheet_rows: DataFrame) -> bool:
         """Whether every workbook is stored."""

@@ -26,3 +26,13 @@ def test_approx_deciles_close_to_exact(spark, small_dir):
             assert approx[key] is None
         else:
             assert abs(approx[key] - d) <= 1
+
+
+def test_approx_deciles_of_many_models(spark):
+    # Scores made up for the test, with long runs of ties.
+    scores = spark.range(30_000).selectExpr("concat('m', id % 1500) AS model", "id AS customer_id",
+                                            "floor(pmod(hash(id), 100) / 7) / 20 AS p", "1 AS y")
+    exact = E.score_deciles(scores.where("model < 'm2'")).select("model", "customer_id", "decile")
+    approx = E.approx_score_deciles(scores)
+    assert approx.count() == 30_000
+    assert approx.where("model < 'm2'").exceptAll(exact).isEmpty()

@@ -92,3 +92,31 @@ def test_cell_parsing(spark):
     assert str(g["invoice_ts"]) == "2009-12-04 10:54:00"
     reasons = {r["row_num"]: r["reason"] for r in W.sheet_rejects(df).collect()}
     assert reasons == {3: "bad_date", 4: "bad_price", 5: "missing_invoice", 6: "bad_quantity"}
+
+
+def test_many_ingests_leave_few_folders(spark, sheets, tmp_path):
+    store = W.LineStore(spark, str(tmp_path / "store"), merge_at=3)
+    few = sheets.where(F.col("row_num") <= 40).cache()
+    one = W.typed_lines(few).count()
+    for i in range(10):
+        # The same sheets under other names, made up for the test.
+        store.ingest(few.withColumn("workbook", F.lit(f"{i}.xlsx")))
+    assert store.commits().select("attempt").distinct().count() <= 4
+    assert {r.workbook: r["count"] for r in store.lines().groupBy("workbook").count().collect()} == {
+        f"{i}.xlsx": one for i in range(10)}
+    assert store.rejects().count() == 10 * W.sheet_rejects(few).count()
+    # A workbook that comes again replaces its merged rows.
+    store.ingest(few.where(F.col("row_num") <= 5).withColumn("workbook", F.lit("0.xlsx")), refresh=True)
+    assert store.lines().where(F.col("workbook") == "0.xlsx").count() < one
+
+
+def test_sheets_merge(spark):
+    # Lines made up for the test: one twice in a sheet and once in the other, one very often.
+    line = ("A1", None, 1, None, 2.0, None)
+    rows = [("wb", "s", "7.0", "UK ", *line), ("wb", "s", "7", "UK", *line), ("wb", "t", "7", " UK", *line),
+            ("other", "s", "7", "UK", *line)] + [("wb", "t", "8", "UK", *line)] * 5000
+    df = spark.createDataFrame(rows, "workbook string, sheet string, invoice string, country string, stock_code string, "
+                                     "description string, quantity bigint, invoice_ts timestamp_ntz, price double, "
+                                     "customer_id bigint")
+    counts = W.merge_sheets(df).groupBy("workbook", "invoice", "country").count().collect()
+    assert {tuple(r[:3]): r["count"] for r in counts} == {("wb", "7", "UK"): 2, ("other", "7", "UK"): 1, ("wb", "8", "UK"): 5000}
