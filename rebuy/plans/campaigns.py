@@ -12,6 +12,7 @@ from rebuy.functions.expressions import ntz
 from rebuy.operators import clean as C
 from rebuy.operators import evaluate as E
 from rebuy.operators import features as FT
+from rebuy.operators import forecast
 from rebuy.operators import models as M
 from rebuy.operators import offers
 from rebuy.plans.modeling import saved_settings
@@ -60,6 +61,20 @@ def cross_sell_offers(spark: SparkSession, data_dir: str, segment: str = "cross_
     return offers.cross_sell_offers(history, customers)
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2011, 12, 10),
+                            ahead: int = 180) -> DataFrame:
+    """What each customer will buy and spend in the `ahead` days from `as_of`, by one model of all customers."""
+    checkpoint_root(spark)
+    lines = C.clean_lines(read_lines(spark, data_dir)).where(F.col("invoice_ts") < ntz(as_of))
+    histories = forecast.purchase_histories(lines, as_of).checkpoint()
+    model = forecast.fit_purchases(histories)
+    # Without a model there are no customers to apply it to.
+    expected = forecast.forecast_purchases(histories, model or forecast.PurchaseModel(1.0, 1.0, 2.0, 1.0), ahead)
+    return expected.withColumn("mean_value", F.col("revenue") / (F.col("repeat_purchases") + 1)).select(
+        "customer_id", "repeat_purchases", "p_active", "expected_purchases", "mean_value",
+        (F.col("expected_purchases") * F.col("mean_value")).alias("expected_revenue"))
+
+
 def next_campaign_list(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2011, 12, 10),
                        report_dir: str | None = None) -> DataFrame:
     """Every customer's repurchase probability at `as_of` and the campaign it puts them in.
