@@ -83,8 +83,10 @@ def parse_rows(sheet_rows: DataFrame) -> DataFrame:
     """Every data row (row_num > 1) with its parsed fields and `reason`, the
     first rule it breaks (null when it parses)."""
     letters = header_letters(sheet_rows)
-    data = sheet_rows.where(F.col("row_num") > 1).join(letters, on=["workbook", "sheet"], how="left")
-    raw = {field: _cell(field) for field in HEADER_FIELDS.values()}
+    # The cells are picked in a step of their own, as the rules below look at each several times.
+    data = sheet_rows.where(F.col("row_num") > 1).join(letters, on=["workbook", "sheet"], how="left").select(
+        "workbook", "sheet", "row_num", "header_ok", *[_cell(field).alias(field) for field in HEADER_FIELDS.values()])
+    raw = {field: F.col(field) for field in HEADER_FIELDS.values()}
     invoice = raw["invoice"]
     quantity = raw["quantity"]
     date = raw["invoice_ts"]
@@ -108,13 +110,13 @@ def parse_rows(sheet_rows: DataFrame) -> DataFrame:
     return data.select(
         "workbook", "sheet", "row_num",
         F.regexp_replace(invoice, r"^([0-9]+)\.0\z", "$1").alias("invoice"),
-        raw["stock_code"].alias("stock_code"),
-        raw["description"].alias("description"),
+        "stock_code",
+        "description",
         qty.alias("quantity"),
         ts.alias("invoice_ts"),
         price_v.alias("price"),
         cust.alias("customer_id"),
-        raw["country"].alias("country"),
+        "country",
         reason.alias("reason"),
     )
 
