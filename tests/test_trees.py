@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rebuy.operators.trees import BINS, Growth, fit_trees
+from rebuy.operators import models as M
+from rebuy.operators.trees import BINS, Growth, Tree, fit_trees
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +83,31 @@ def test_blocks_grow_the_same_trees(rows):
     assert all(np.array_equal(whole.nodes[name], parts.nodes[name]) for name in whole.nodes)
 
 
+def test_a_few_hundred_thousand_rows_need_no_exchange(rows, monkeypatch):
+    """Passing histograms between tasks takes a second for each level of each tree."""
+    barriers, run = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow",
+                        lambda self, *a, barrier, **k: barriers.append(barrier) or run(self, *a, **k))
+    table = rows.withColumnsRenamed({"id": "customer_id", "y": "repurchase"})
+    M.fit(table, ["a", "b"], "boosted", {"n_estimators": "2"}, n_rows=500_000)
+    assert barriers == [False]
+
+
+def test_counting_pairs_of_features_changes_no_sum():
+    """Large groups of rows are counted by pairs of features, small ones feature by feature."""
+    rng = np.random.default_rng(2)
+    bins = rng.integers(0, BINS, (3, 40_000)).astype(np.uint8)
+    stats = [rng.integers(-9, 9, 40_000).astype(float), *np.ones((2, 40_000))]
+    tree = Tree(Growth(), bins, stats, np.arange(3), rng, lambda sums: sums)
+    for groups in (1, 2, 50):
+        group = rng.integers(-1, groups, 40_000)
+        want = np.zeros((groups, 3, BINS, 3))
+        for j in range(3):
+            for i, values in enumerate(stats):
+                np.add.at(want[:, j, :, i], (group[group >= 0], bins[j, group >= 0]), values[group >= 0])
+        assert np.array_equal(tree.histogram(group, groups), want)
+
+
 def test_directions_hold_for_any_values(rows):
     # The label rises with a; the constraint forbids what the data say.
     free = fit_trees(rows, ["a", "b", "c"], "y", "id", Growth(trees=40, depth=4))
