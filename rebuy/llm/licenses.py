@@ -76,7 +76,7 @@ def read_notices(folder: str, phrase_words: int = 8) -> tuple[Notice, ...]:
 
     The key phrase of a text is the run of `phrase_words` words that no other text of the
     folder has, and whose words the fewest of them use. So versions of a licence are told apart.
-    Links and texts without words are left out.
+    Links and texts without words are left out; a folder without any text is an error.
     """
     texts = {}
     for path in sorted(Path(folder).iterdir()):
@@ -84,6 +84,8 @@ def read_notices(folder: str, phrase_words: int = 8) -> tuple[Notice, ...]:
             lower = path.read_text(encoding="utf-8", errors="replace").translate(str.maketrans(UPPER, LOWER))
             if words := [w for w in re.split(GAP, lower) if w]:
                 texts[path.name] = words
+    if not texts:
+        raise ValueError(f"no licence texts in {folder}")
     runs = {name: list(dict.fromkeys(tuple(words[i:i + phrase_words])
                                      for i in range(max(1, len(words) - phrase_words + 1))))
             for name, words in texts.items()}
@@ -157,14 +159,15 @@ def scan_licenses(docs: DataFrame, notices: tuple[Notice, ...] = PHRASES + NOTIC
             .drop("words", "hits"))
 
 
-def license_notices(spark, data_dir: str, texts: str = "/usr/share/common-licenses") -> DataFrame:
+def license_notices(spark, data_dir: str, texts: str | None = "/usr/share/common-licenses") -> DataFrame:
     """Licence phrases and notices of each document.
 
     `texts` is a folder of full licence texts on the machine that starts the job, by default the
-    one that Debian systems have. Without such a folder only the short notices are looked for.
+    one that Debian systems have. If it is missing or empty, the scan fails, as its result would look
+    like that of documents without full texts. With None only the short notices are looked for.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    full = read_notices(texts) if Path(texts).is_dir() else ()
+    full = () if texts is None else read_notices(texts)
     phrases = [n.label for n in PHRASES]
     found = scan_licenses(docs, PHRASES + NOTICES + full).withColumn(
         "base", F.filter("matches", lambda m: m["label"].isin(phrases)))

@@ -2,7 +2,9 @@
 
 import random
 
-from rebuy.llm.licenses import PHRASES, read_notices, scan_licenses
+import pytest
+
+from rebuy.llm.licenses import PHRASES, license_notices, read_notices, scan_licenses
 
 
 def test_phrases_match_brute_force(spark):
@@ -48,3 +50,13 @@ def test_full_texts(spark, tmp_path):
     found = [[(m.label, m.score > 0.99) for m in r.matches] for r in scan_licenses(docs, notices).orderBy("doc_id").collect()]
     assert found == [[("Own-1", True)], [("Own-2", True)] * 2, [], []]
     assert scan_licenses(docs.limit(0), notices).collect() == []
+
+
+def test_missing_texts_are_an_error(spark, tmp_path):
+    spark.createDataFrame([(1, "All rights reserved.")], "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    (tmp_path / "none").mkdir()
+    for folder, error in ((tmp_path / "absent", FileNotFoundError), (tmp_path / "none", ValueError)):
+        with pytest.raises(error):
+            license_notices(spark, str(tmp_path), str(folder))
+    assert license_notices(spark, str(tmp_path), None).first().labels == "reserved"
