@@ -50,22 +50,19 @@ def null_percentages(df: DataFrame) -> F.Column:
         F.array(*[F.try_divide(F.lit(100.0) * F.count(F.when(_missing(f), 1)), F.count(F.lit(1))) for f in fields]))
 
 
-# Most repeated hashes that are sent to every task (8 bytes each, several times that as a table).
-BROADCAST_HASHES = 1_000_000
-
-
 def duplicate_count(df: DataFrame, row_hash: Column | None = None) -> DataFrame:
     """Rows, and rows that repeat an earlier row on every column (nulls equal).
 
-    Most rows are unique, and their hashes alone show it. Only rows whose hash repeats are
-    compared column by column, so the others never leave their task."""
-    hashed = df.withColumn("_hash", F.xxhash64(*df.columns) if row_hash is None else row_hash)
-    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash").checkpoint()
-    few = repeated.count() <= BROADCAST_HASHES
-    alike = hashed.join(F.broadcast(repeated) if few else repeated, "_hash", "left_semi")
-    groups = alike.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(F.lit(df.count()).alias("rows"),
-                      F.coalesce(F.sum("_n") - F.count(F.lit(1)), F.lit(0)).cast("bigint").alias("duplicates"))
+    Rows are told apart by two hashes of 64 bits each over all columns, so 16 bytes of each are
+    shuffled, however many repeat. `row_hash` may replace the first of them."""
+    # Hashes pass over nulls, so where a row has them is hashed as well.
+    parts = [*df.columns, *[F.isnull(c) for c in df.columns]]
+    first, second = (F.xxhash64(F.lit(seed), *parts) for seed in (1, 2))
+    hashes = df.select((first if row_hash is None else row_hash).alias("_a"), second.alias("_b"))
+    # Dealt before they are counted: most are unique, so counting first would only fill memory.
+    groups = hashes.repartition("_b").groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    rows = F.coalesce(F.sum("_n"), F.lit(0))
+    return groups.agg(rows.alias("rows"), (rows - F.count(F.lit(1))).alias("duplicates"))
 
 
 def date_range(df: DataFrame, column: str = "invoice_ts") -> DataFrame:

@@ -26,7 +26,6 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows and exact repeats."""
-    checkpoint_root(spark)
     return P.duplicate_count(read_lines(spark, data_dir))
 
 

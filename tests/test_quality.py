@@ -36,3 +36,13 @@ def test_duplicates_count_right_when_hashes_clash(spark):
         assert tuple(duplicate_count(df, row_hash).first()) == (21, 16)
     assert tuple(duplicate_count(df.where("n > 9")).first()) == (0, 0)
     assert tuple(duplicate_count(df.limit(1)).first()) == (1, 0)
+
+
+def test_counting_duplicates_shuffles_no_whole_row(spark):
+    """Long rows (made up), most of them repeated: only hashes of each are shuffled."""
+    rows = spark.range(4000).select(F.sha2((F.col("id") % 1500).cast("string"), 512).alias("a"), F.lit(None).cast("string").alias("b"))
+    swapped = rows.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    counted = duplicate_count(rows.unionByName(swapped))
+    assert tuple(counted.first()) == (8000, 5000)
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Repartition" in plan
