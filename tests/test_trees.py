@@ -5,6 +5,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from rebuy.operators import models as M
@@ -108,6 +109,24 @@ def test_counting_pairs_of_features_changes_no_sum():
         assert np.array_equal(tree.histogram(group, groups), want)
 
 
+def test_parts_that_are_not_split_again_are_not_counted():
+    """Their sums are known from the node above them."""
+    rng, calls = np.random.default_rng(4), []
+    bins = rng.integers(0, BINS, (2, 5000)).astype(np.uint8)
+    stats = [np.where(bins[0] > 30, 1.0, -1.0), *np.ones((2, 5000))]
+    tree = Tree(Growth(depth=1), bins, stats, np.arange(2), rng, lambda sums: calls.append(1) or sums)
+    nodes, ends = tree.grow()
+    assert len(calls) == 1 and nodes["value"][1:].tolist() == [1, -1] and np.array_equal(ends, 1 + (bins[0] > 30))
+
+
+def test_tasks_share_the_trees_of_a_forest(rows, monkeypatch):
+    how, shared, run = Growth(trees=12, depth=4, forest=True, columns=0.6), [], GroupedData.applyInArrow
+    whole = fit_trees(rows, ["a", "b", "c"], "y", "id", how, block_rows=1500)
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda self, *a: shared.append(1) or run(self, *a))
+    parts = fit_trees(rows, ["a", "b", "c"], "y", "id", how)
+    assert shared and all(np.array_equal(whole.nodes[name], parts.nodes[name]) for name in whole.nodes)
+
+
 def test_directions_hold_for_any_values(rows):
     # The label rises with a; the constraint forbids what the data say.
     free = fit_trees(rows, ["a", "b", "c"], "y", "id", Growth(trees=40, depth=4))
