@@ -3,6 +3,8 @@ summary statistics and a stable preview. Each is one aggregation pass."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,17 +52,19 @@ def null_percentages(df: DataFrame) -> F.Column:
         F.array(*[F.try_divide(F.lit(100.0) * F.count(F.when(_missing(f), 1)), F.count(F.lit(1))) for f in fields]))
 
 
-def duplicate_count(df: DataFrame, row_hash: Column | None = None) -> DataFrame:
+def duplicate_count(df: DataFrame, row_hash: Column | None = None, task_rows: int = 1_000_000) -> DataFrame:
     """Rows, and rows that repeat an earlier row on every column (nulls equal).
 
     Rows are told apart by two hashes of 64 bits each over all columns, so 16 bytes of each are
-    shuffled, however many repeat. `row_hash` may replace the first of them."""
+    shuffled, however many repeat. `row_hash` may replace the first of them. A task counts about
+    `task_rows` rows: in memory hashes take several times as much as shuffled, and would spill."""
     # Hashes pass over nulls, so where a row has them is hashed as well.
     parts = [*df.columns, *[F.isnull(c) for c in df.columns]]
     first, second = (F.xxhash64(F.lit(seed), *parts) for seed in (1, 2))
     hashes = df.select((first if row_hash is None else row_hash).alias("_a"), second.alias("_b"))
     # Dealt before they are counted: most are unique, so counting first would only fill memory.
-    groups = hashes.repartition("_b").groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    tasks = max(1, math.ceil(df.count() / task_rows))
+    groups = hashes.repartition(tasks, "_b").groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
     rows = F.coalesce(F.sum("_n"), F.lit(0))
     return groups.agg(rows.alias("rows"), (rows - F.count(F.lit(1))).alias("duplicates"))
 

@@ -46,3 +46,11 @@ def test_counting_duplicates_shuffles_no_whole_row(spark):
     assert tuple(counted.first()) == (8000, 5000)
     plan = counted._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Repartition" in plan
+
+
+def test_duplicates_are_counted_by_tasks_of_limited_size(spark, monkeypatch):
+    """However large the table, a task's hashes fit into memory."""
+    rows = spark.range(1000).selectExpr("id % 900 a")
+    dealt, run = [], type(rows).repartition
+    monkeypatch.setattr(type(rows), "repartition", lambda self, *to: dealt.append(to[0]) or run(self, *to))
+    assert duplicate_count(rows, task_rows=100).first() == (1000, 100) and dealt == [10]
