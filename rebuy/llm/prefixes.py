@@ -61,7 +61,7 @@ def _coin(node: Column, turn: int) -> Column:
 
 
 def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
-    """node and, for each of `values`, the sum over the node's subtree, itself included.
+    """node and, for each of `values`, the sum over the node's subtree, itself included, in any tree.
 
     `tree` has node, parent (null: a root) and the values, as longs. Each round rakes all
     leaves into their parents and splices about a quarter of the nodes with a single child
@@ -120,6 +120,25 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
     return known
 
 
+def prefix_totals(prefixes: DataFrame, nodes: DataFrame, values: list[str]) -> DataFrame:
+    """node and, for each of `values`, the sum over the node's subtree, itself included; roots are left out.
+
+    `prefixes` has conv_id, depth and node of every turn; `nodes` has node, conv_id (smallest
+    conversation that starts so) and the values. From the first node that counts as a conversation's
+    own, all later ones are its own too. So each node adds to those that its conversation passes on
+    the way there, and sums from a conversation's end on are all that has to be added up."""
+    own = nodes.select("node", "conv_id", *values)
+    rows = prefixes.select("conv_id", "depth", "node").join(own, ["node", "conv_id"], "left").select(
+        "conv_id", "depth", "node", F.floor(F.col("depth") / BLOCK_TURNS).alias("block"),
+        *[F.coalesce(v, F.lit(0)).alias(v) for v in values])
+    later = Window.partitionBy("conv_id").orderBy(F.col("block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("conv_id", "block").agg(*[F.sum(v).alias(v) for v in values]).select(
+        "conv_id", "block", *[F.coalesce(F.sum(v).over(later), F.lit(0)).alias(f"later_{v}") for v in values])
+    onward = Window.partitionBy("conv_id", "block").orderBy(F.col("depth").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    summed = rows.withColumns({v: F.sum(v).over(onward) for v in values}).join(blocks, ["conv_id", "block"])
+    return summed.groupBy("node").agg(*[F.sum(F.col(v) + F.col(f"later_{v}")).alias(v) for v in values])
+
+
 def prefix_tree(turns: DataFrame, members: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Nodes of the prefix tree, and where each conversation ends.
 
@@ -150,9 +169,11 @@ def prefix_tree(turns: DataFrame, members: DataFrame | None = None) -> tuple[Dat
     found.join(below, F.col("node") == F.col("above"), "left").select(
         *found.columns, F.coalesce("n_children", F.lit(0)).alias("n_children")).write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
-    totals = subtree_totals(nodes.select(
-        "node", "parent", (F.col("n_children") == 0).cast("long").alias("n_leaves"),
-        ((F.col("n_convs") - 1) * F.col("chars")).alias("saved_chars")), ["n_leaves", "saved_chars"])
+    sizes = ["n_leaves", "saved_chars"]
+    valued = nodes.select("node", "parent", "conv_id", (F.col("n_children") == 0).cast("long").alias("n_leaves"),
+                          ((F.col("n_convs") - 1) * F.col("chars")).alias("saved_chars"))
+    whole = valued.groupBy().agg(*[F.sum(v).alias(v) for v in sizes]).where("n_leaves is not null")
+    totals = prefix_totals(prefixes, valued.where("parent is not null"), sizes).unionByName(whole.select(root.alias("node"), *sizes))
     parents = nodes.where("n_children > 0").select(F.col("node").alias("above"), F.col("conv_id").alias("parent_conv_id"))
     tree = (nodes.join(totals, "node").join(parents, F.col("parent") == F.col("above"), "left")
             .select("node", "parent", "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_chars"))

@@ -58,3 +58,12 @@ def test_totals_of_a_long_chain(spark):
     n = 60
     tree = spark.createDataFrame([(i, i - 1 if i else None, 1) for i in range(n)], "node long, parent long, size long")
     assert {r.node: r.size for r in subtree_totals(tree, ["size"]).collect()} == {i: n - i for i in range(n)}
+
+
+def test_deep_conversations_need_no_more_jobs(spark):
+    def jobs(depth):
+        spark.sparkContext.setJobGroup(f"depth {depth}", "")
+        assert len(found(spark, [(i, n, "user", "a", 1, 1) for i in (1, 2) for n in range(depth)])) == depth + 1
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}"))
+
+    assert jobs(300) <= jobs(2) + 5
