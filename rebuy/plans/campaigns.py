@@ -54,10 +54,7 @@ def campaign_threshold(spark: SparkSession, data_dir: str, cutoff: dt.datetime =
 def cross_sell_offers(spark: SparkSession, data_dir: str, segment: str = "cross_sell") -> DataFrame:
     """Ten products to offer each customer of the cross-sell campaign."""
     customers = campaign_customers(spark, data_dir).where(F.col("segment") == segment)
-    checkpoint_root(spark)
-    # The products are read on three ways through the plan.
-    history = C.history(C.clean_lines(read_lines(spark, data_dir))).select(
-        "customer_id", "invoice", "stock_code").distinct().checkpoint()
+    history = C.history(C.clean_lines(read_lines(spark, data_dir))).select("customer_id", "invoice", "stock_code")
     return offers.cross_sell_offers(history, customers)
 
 

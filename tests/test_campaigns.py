@@ -3,11 +3,13 @@
 import datetime as dt
 import json
 import os
+import random
+from collections import Counter
 
 import pytest
 
 from compare import assert_same_rows, duck_rows
-from rebuy.operators.offers import cross_sell_offers
+from rebuy.operators.offers import cross_sell_offers, invoices_of_pairs
 from rebuy.plans import campaigns, lines, modeling, scores
 from rebuy.plans.oracles import reference_sql
 from rebuy.sources.tables import TRIAL_COLUMNS
@@ -34,6 +36,18 @@ def test_offers_count_shared_invoices(spark):
     assert [tuple(r) for r in offers.collect()] == [(1, 1, "C", 3, 3.0)]
 
 
+def test_pairs_are_counted_without_a_row_for_each_in_the_shuffle(spark):
+    # Baskets made up for the test.
+    rng = random.Random(3)
+    baskets = {f"i{n}": {rng.randrange(40) for _ in range(rng.choice([1, 3, 30]))} for n in range(60)}
+    rows = [(invoice, item) for invoice, items in baskets.items() for item in items]
+    counted = invoices_of_pairs(spark.createDataFrame(rows + rows[:50], "invoice string, item bigint"))
+    assert {(r.bought, r.item): r.invoices for r in counted.collect()} == Counter(
+        (a, b) for items in baskets.values() for a in items for b in items)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert not any("bought" in line for line in plan.splitlines() if "Exchange" in line)
+
+
 def test_validation_trains_one_window_earlier(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     result = modeling.rolling_cutoff_validation(spark, data_dir, settings={"n_estimators": "10", "max_depth": "3"})
