@@ -1,11 +1,14 @@
 """Edges of codes, dates, deciles, arriving files and stopped searches. All rows are made up for the tests."""
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from rebuy.functions.expressions import is_service
+from rebuy.operators import clean as C
+from rebuy.operators import features as FT
 from rebuy.operators import tuning as TU
 from rebuy.operators.evaluate import approx_score_deciles, score_deciles
 from rebuy.operators.profile import null_profile
@@ -51,3 +54,24 @@ def test_a_stopped_search_resumes_without_repeating_numbers(monkeypatch):
     monkeypatch.setattr(TU, "mean_auc", lambda folds: None)
     with pytest.raises(RuntimeError):
         TU.adaptive_search(None, [], n_trials=4)
+
+
+def visits_of(spark, revenues: list[float]):
+    """Lines of one customer, two on each invoice, with the given revenues."""
+    return spark.createDataFrame([(1, str(i // 2), "a", 1, r, "UK") for i, r in enumerate(revenues)],
+                                 "customer_id long, invoice string, stock_code string, quantity long, revenue double, country string"
+                                 ).withColumn("invoice_ts", F.expr("TIMESTAMP_NTZ'2011-01-01' + make_dt_interval(int(invoice))"))
+
+
+def test_the_spread_of_revenue_is_that_within_and_between_visits(spark):
+    spread = lambda revenues: FT.rfm_features(visits_of(spark, revenues)).first()["std_revenue"]
+    assert spread([1.0, 2.0, 4.0, 8.0, 16.0]) == pytest.approx(statistics.stdev([1.0, 2.0, 4.0, 8.0, 16.0]))
+    assert spread([0.1] * 7) == 0.0 and spread([3.0]) == 0.0
+
+
+def test_tables_at_several_cutoffs_share_purchases(spark):
+    lines = visits_of(spark, [1.0, 2.0, 3.0, 5.0, 8.0, 13.0])
+    bought = FT.purchases(lines)
+    for cutoff in ("2011-01-02", "2011-01-03", "2011-06-09"):
+        window = C.Horizon.of(cutoff)
+        assert FT.customer_features(None, window, bought=bought).collect() == FT.customer_features(lines, window).collect()
