@@ -86,8 +86,9 @@ def next_campaign_list(spark: SparkSession, data_dir: str, as_of: dt.datetime =
                                        "family string, applied map<string,string>, not_applied array<string>"),
                  report_dir or shared_dir(spark, "reports/next_campaign"))
     clean = C.clean_lines(read_lines(spark, data_dir))
-    model = M.fit(FT.customer_features(clean).checkpoint(), FT.FEATURES_30, family, settings)
-    today = FT.customer_features(clean, C.Horizon(as_of)).checkpoint()
+    bought = FT.purchases(clean)
+    model = M.fit(FT.customer_features(clean, bought=bought).checkpoint(), FT.FEATURES_30, family, settings)
+    today = FT.customer_features(clean, C.Horizon(as_of), bought=bought).checkpoint()
     scores = M.score(model, today, FT.FEATURES_30, CAMPAIGN_MODEL).checkpoint()
     listed = E.campaign_segments(E.score_deciles(scores), read_bands(spark, data_dir), details=("action",))
     return today.select("customer_id", "recency", "frequency", "monetary").join(
