@@ -31,7 +31,8 @@ def sheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed lines of every workbook, without the copies that overlapping sheets hold."""
-    return W.merge_sheets(W.typed_lines(read_sheet_rows(spark, data_dir)))
+    rows = read_sheet_rows(spark, data_dir)
+    return W.merge_sheets(W.typed_lines(rows), rows.count())
 
 
 def line_cache(spark: SparkSession, data_dir: str) -> DataFrame:

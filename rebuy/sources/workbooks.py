@@ -16,6 +16,7 @@ driver's memory.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -134,16 +135,20 @@ def sheet_rejects(sheet_rows: DataFrame) -> DataFrame:
     return parse_rows(sheet_rows).where(F.col("reason").isNotNull()).select(*LINE_KEYS, "reason")
 
 
-def merge_sheets(lines: DataFrame) -> DataFrame:
+def merge_sheets(lines: DataFrame, n_rows: int | None = None, task_rows: int = 500_000) -> DataFrame:
     """Lines of workbooks whose sheets overlap in time, each counted once.
 
     Equal lines of a workbook stay as often as the sheet that has them most often holds them:
     repeats within a sheet are sales, copies in another sheet are not. A trailing '.0' of the
-    invoice and white space around the country make no difference.
+    invoice and white space around the country make no difference. A task counts about `task_rows`
+    lines; `n_rows` is their number, or somewhat more, if the caller knows it.
     """
     same = ["workbook", *LINE_NAMES]
     plain = lines.withColumns({"invoice": F.regexp_replace("invoice", r"\.0\z", ""), "country": _strip(F.col("country"))})
-    most = plain.groupBy(*same, "sheet").count().groupBy(*same).agg(F.max("count").alias("copies"))
+    # Dealt before they are counted: most are unique, so counting first would only fill memory.
+    tasks = max(1, math.ceil((lines.count() if n_rows is None else n_rows) / task_rows))
+    dealt = plain.select(*same, "sheet").repartition(tasks, *same)
+    most = dealt.groupBy(*same, "sheet").count().groupBy(*same).agg(F.max("count").alias("copies"))
     # Copies are made a block at a time, as one line may be repeated without limit.
     block = F.lit(4096).cast("long")
     return (most.withColumn("at", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"), block)))

@@ -13,6 +13,7 @@ from rebuy.operators import tuning as TU
 from rebuy.operators.evaluate import approx_score_deciles, score_deciles
 from rebuy.operators.profile import null_profile
 from rebuy.plans import lines, streams
+from rebuy.sources import workbooks as W
 from rebuy.sources.workbooks import _serial_ts
 
 
@@ -56,6 +57,15 @@ def test_a_stopped_search_resumes_without_repeating_numbers(monkeypatch):
         TU.adaptive_search(None, [], n_trials=4)
 
 
+def test_the_sheets_of_workbooks_are_merged_by_tasks_of_bounded_size(spark):
+    lines = spark.createDataFrame(
+        [("a", "xy"[i // 20], i, str(i % 20), "1", "d", 1, dt.datetime(2011, 1, 1), 1.0, 7, "UK") for i in range(40)],
+        "workbook string, sheet string, row_num long, invoice string, stock_code string, description string, quantity long, "
+        "invoice_ts timestamp_ntz, price double, customer_id long, country string")
+    merged = W.merge_sheets(lines, 40, task_rows=4)
+    assert merged.rdd.getNumPartitions() == 10 and merged.count() == 20
+
+
 def visits_of(spark, revenues: list[float]):
     """Lines of one customer, two on each invoice, with the given revenues."""
     return spark.createDataFrame([(1, str(i // 2), "a", 1, r, "UK") for i, r in enumerate(revenues)],
