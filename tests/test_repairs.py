@@ -85,3 +85,8 @@ def test_tables_at_several_cutoffs_share_purchases(spark):
     for cutoff in ("2011-01-02", "2011-01-03", "2011-06-09"):
         window = C.Horizon.of(cutoff)
         assert FT.customer_features(None, window, bought=bought).collect() == FT.customer_features(lines, window).collect()
+
+
+def test_lines_are_not_sorted_to_find_their_half(spark):
+    plan = FT.line_halves(visits_of(spark, [1.0, 2.0, 3.0]))._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan
